@@ -1,0 +1 @@
+SELECT user_id, flagged_categories FROM issue_lists

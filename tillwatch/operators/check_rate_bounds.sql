@@ -1,0 +1 @@
+SELECT low_cutoff, high_cutoff FROM bounds

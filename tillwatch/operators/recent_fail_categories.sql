@@ -1,0 +1 @@
+SELECT user_id, failed_categories FROM fail_lists

@@ -1,0 +1 @@
+SELECT store_number, user_id, test_purchase_id, test_purchase_date, category, days_since_fail FROM recent_fails

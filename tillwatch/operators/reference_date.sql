@@ -1,0 +1 @@
+SELECT today FROM today

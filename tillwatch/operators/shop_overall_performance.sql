@@ -1,0 +1 @@
+SELECT * FROM shop_performance

@@ -1,0 +1,8 @@
+SELECT store_number, dimension, value, COUNT(*) AS test_purchases,
+       AVG(CASE WHEN test_purchase_pass THEN 1 ELSE 0 END) AS pass_rate
+FROM (
+  SELECT store_number, 'category' AS dimension, category AS value, test_purchase_pass FROM processed
+  UNION ALL SELECT store_number, 'day_of_week', day_of_week, test_purchase_pass FROM processed
+  UNION ALL SELECT store_number, 'time_of_day_band', time_of_day_band, test_purchase_pass FROM processed
+) d
+GROUP BY store_number, dimension, value

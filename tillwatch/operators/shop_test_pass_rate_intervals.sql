@@ -1,0 +1,12 @@
+, z AS (SELECT 1.959963984540054::DOUBLE AS z)
+, w AS (
+  SELECT s.*, test_purchases::DOUBLE AS n,
+         (pass_rate + z.z * z.z / (2 * test_purchases::DOUBLE)) / (1 + z.z * z.z / test_purchases::DOUBLE) AS centre,
+         z.z * sqrt(pass_rate * (1 - pass_rate) / test_purchases::DOUBLE
+                    + z.z * z.z / (4 * test_purchases::DOUBLE * test_purchases::DOUBLE))
+           / (1 + z.z * z.z / test_purchases::DOUBLE) AS half
+  FROM shop_performance s CROSS JOIN z
+)
+SELECT store_number, shop_name, region, format, test_purchases, pass_rate,
+       centre - half AS lower_bound, centre + half AS upper_bound
+FROM w

@@ -1,0 +1,9 @@
+, codes AS (SELECT DISTINCT store_number FROM shops WHERE store_number IS NOT NULL)
+SELECT c.store_number,
+       (SELECT MAX(t.test_purchase_date) FROM tp t WHERE t.store_number = c.store_number) AS last_test_date
+FROM codes c
+WHERE NOT EXISTS (
+  SELECT 1 FROM tp t, today r
+  WHERE t.store_number = c.store_number
+    AND t.test_purchase_date BETWEEN r.today - INTERVAL 90 DAY AND r.today
+)

@@ -1,0 +1 @@
+SELECT * FROM training_flags

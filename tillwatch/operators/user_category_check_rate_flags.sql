@@ -1,0 +1,3 @@
+SELECT store_number, user_id, category, category_transactions, category_check_rate, baseline_check_rate,
+       gap_vs_baseline, category_check_rate_flag
+FROM category_flags

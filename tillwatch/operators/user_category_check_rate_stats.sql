@@ -1,0 +1,2 @@
+SELECT store_number, user_id, category, category_transactions, category_check_rate, baseline_check_rate
+FROM category_stats

@@ -1,0 +1,2 @@
+SELECT store_number, user_id, total_transactions, check_complete_rate, low_cutoff, high_cutoff, check_rate_flag
+FROM check_flags

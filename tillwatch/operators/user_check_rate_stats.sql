@@ -1,0 +1 @@
+SELECT store_number, user_id, total_transactions, check_complete_rate FROM user_stats

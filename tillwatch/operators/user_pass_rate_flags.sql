@@ -1,0 +1,2 @@
+SELECT store_number, user_id, checks_completed, check_pass_rate, low_pass_rate, high_pass_rate, pass_rate_flag
+FROM pass_flags

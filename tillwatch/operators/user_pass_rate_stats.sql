@@ -1,0 +1 @@
+SELECT store_number, user_id, checks_completed, check_pass_rate FROM pass_stats

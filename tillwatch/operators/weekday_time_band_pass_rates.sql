@@ -1,0 +1,4 @@
+SELECT day_of_week_num, day_of_week, time_of_day_band, COUNT(*) AS test_purchases,
+       AVG(CASE WHEN test_purchase_pass THEN 1 ELSE 0 END) AS pass_rate
+FROM processed
+GROUP BY day_of_week_num, day_of_week, time_of_day_band

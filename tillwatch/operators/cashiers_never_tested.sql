@@ -1,0 +1,3 @@
+SELECT s.* FROM user_stats s
+WHERE s.store_number IS NOT NULL AND s.user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tp t WHERE t.user_id = s.user_id)

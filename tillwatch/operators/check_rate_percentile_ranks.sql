@@ -1,0 +1,6 @@
+, pop AS (SELECT * FROM user_stats WHERE total_transactions > 10 AND check_complete_rate IS NOT NULL)
+SELECT store_number, user_id, check_complete_rate,
+       CASE WHEN COUNT(*) OVER () > 1
+            THEN (rank() OVER (ORDER BY check_complete_rate) - 1)::DOUBLE / (COUNT(*) OVER () - 1)
+            ELSE 0.0 END AS percent_rank
+FROM pop

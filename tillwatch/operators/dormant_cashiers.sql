@@ -1,0 +1,7 @@
+, span AS (
+  SELECT store_number, user_id, MAX(transaction_date) AS last_date
+  FROM tx WHERE store_number IS NOT NULL AND user_id IS NOT NULL GROUP BY store_number, user_id
+)
+SELECT s.store_number, s.user_id, s.last_date, CAST(date_diff('day', s.last_date, r.today) AS BIGINT) AS days_since_last
+FROM span s CROSS JOIN today r
+WHERE s.last_date < r.today - INTERVAL 90 DAY

@@ -1,0 +1,13 @@
+, regions AS (SELECT DISTINCT store_number, region FROM shops WHERE store_number IS NOT NULL)
+, cand AS (
+  SELECT r.region, c.store_number, c.user_id, c.total_transactions, c.check_complete_rate
+  FROM check_flags c JOIN regions r ON r.store_number = c.store_number
+  WHERE c.check_rate_flag <> 'Unscored - low volume' AND c.check_complete_rate IS NOT NULL
+), ranked AS (
+  SELECT region,
+         row_number() OVER (PARTITION BY region ORDER BY check_complete_rate ASC, total_transactions DESC,
+                                                        store_number ASC, user_id ASC) AS rank,
+         store_number, user_id, total_transactions, check_complete_rate
+  FROM cand
+)
+SELECT * FROM ranked WHERE rank <= 10

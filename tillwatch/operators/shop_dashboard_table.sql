@@ -1,0 +1,19 @@
+, sales AS (
+  SELECT store_number, COUNT(*) AS transactions, AVG(CAST(id_check_complete AS INTEGER)) AS check_complete_rate
+  FROM tx WHERE store_number IS NOT NULL GROUP BY store_number
+), marks AS (
+  SELECT store_number,
+         (check_rate_flag IN ('Very low - rarely checking ID', 'Very high - checking almost everyone')
+          OR pass_rate_flag IN ('Low pass rate - possible mislogging', 'High pass rate')
+          OR has_recent_test_purchase_fail OR has_category_check_issue) AS any_flag
+  FROM training_flags
+), needs AS (
+  SELECT store_number, COUNT(*) AS cashiers, COUNT(*) FILTER (WHERE any_flag) AS flagged_any,
+         (COUNT(*) FILTER (WHERE any_flag))::DOUBLE / COUNT(*) AS flagged_share
+  FROM marks WHERE store_number IS NOT NULL GROUP BY store_number
+)
+SELECT p.store_number, p.shop_name, p.region, p.format, p.test_purchases, p.pass_rate,
+       s.transactions, s.check_complete_rate, n.cashiers, n.flagged_any, n.flagged_share
+FROM shop_performance p
+LEFT JOIN sales s ON s.store_number = p.store_number
+LEFT JOIN needs n ON n.store_number = p.store_number

@@ -1,0 +1,16 @@
+, marks AS (
+  SELECT store_number,
+         (check_rate_flag IN ('Very low - rarely checking ID', 'Very high - checking almost everyone')
+          OR pass_rate_flag IN ('Low pass rate - possible mislogging', 'High pass rate')
+          OR has_recent_test_purchase_fail OR has_category_check_issue) AS any_flag,
+         has_recent_test_purchase_fail AS fail
+  FROM training_flags
+), needs AS (
+  SELECT store_number, COUNT(*) AS cashiers,
+         (COUNT(*) FILTER (WHERE any_flag))::DOUBLE / COUNT(*) AS flagged_share,
+         COUNT(*) FILTER (WHERE fail) AS recent_fails
+  FROM marks WHERE store_number IS NOT NULL GROUP BY store_number
+)
+SELECT store_number, cashiers, flagged_share, recent_fails,
+       row_number() OVER (ORDER BY flagged_share DESC, recent_fails DESC, cashiers DESC, store_number ASC) AS risk_rank
+FROM needs

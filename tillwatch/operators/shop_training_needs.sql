@@ -1,0 +1,15 @@
+, marks AS (
+  SELECT store_number,
+         check_rate_flag IN ('Very low - rarely checking ID', 'Very high - checking almost everyone') AS c1,
+         pass_rate_flag IN ('Low pass rate - possible mislogging', 'High pass rate') AS c2,
+         has_recent_test_purchase_fail AS c3, has_category_check_issue AS c4
+  FROM training_flags
+)
+SELECT store_number, COUNT(*) AS cashiers,
+       COUNT(*) FILTER (WHERE c1) AS check_rate_outliers,
+       COUNT(*) FILTER (WHERE c2) AS pass_rate_outliers,
+       COUNT(*) FILTER (WHERE c3) AS recent_fails,
+       COUNT(*) FILTER (WHERE c4) AS category_issues,
+       COUNT(*) FILTER (WHERE c1 OR c2 OR c3 OR c4) AS flagged_any,
+       (COUNT(*) FILTER (WHERE c1 OR c2 OR c3 OR c4))::DOUBLE / COUNT(*) AS flagged_share
+FROM marks GROUP BY store_number

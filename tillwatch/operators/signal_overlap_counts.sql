@@ -1,0 +1,6 @@
+SELECT check_rate_flag IN ('Very low - rarely checking ID', 'Very high - checking almost everyone') AS check_rate_outlier,
+       pass_rate_flag IN ('Low pass rate - possible mislogging', 'High pass rate') AS pass_rate_outlier,
+       has_recent_test_purchase_fail AS recent_fail,
+       has_category_check_issue AS category_issue,
+       COUNT(*) AS rows
+FROM training_flags GROUP BY ALL

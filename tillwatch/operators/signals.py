@@ -482,11 +482,27 @@ def training_flag_counts(flags: DataFrame) -> DataFrame:
     )
 
 
-def signal_indicators(flags: DataFrame) -> list[F.Column]:
-    """Four booleans: which training signals a training_flags row trips."""
+SIGNAL_NAMES = ["check_rate_outlier", "pass_rate_outlier", "recent_fail", "category_issue"]
+
+
+def signal_conditions() -> list[F.Column]:
+    """Four conditions: which training signals a training_flags row trips."""
     return [
-        F.col("check_rate_flag").isin(*CHECK_RATE_OUTLIERS).alias("check_rate_outlier"),
-        F.col("pass_rate_flag").isin(*PASS_RATE_OUTLIERS).alias("pass_rate_outlier"),
-        F.col("has_recent_test_purchase_fail").alias("recent_fail"),
-        F.col("has_category_check_issue").alias("category_issue"),
+        F.col("check_rate_flag").isin(*CHECK_RATE_OUTLIERS),
+        F.col("pass_rate_flag").isin(*PASS_RATE_OUTLIERS),
+        F.col("has_recent_test_purchase_fail"),
+        F.col("has_category_check_issue"),
     ]
+
+
+def signal_indicators(flags: DataFrame | None = None) -> list[F.Column]:
+    """The four signal conditions as named boolean columns."""
+    return [cond.alias(name) for cond, name in zip(signal_conditions(), SIGNAL_NAMES)]
+
+
+def signals_tripped() -> F.Column:
+    """Number of training signals a training_flags row trips (0 to 4)."""
+    total = F.lit(0)
+    for cond in signal_conditions():
+        total = total + F.when(cond, F.lit(1)).otherwise(F.lit(0))
+    return total

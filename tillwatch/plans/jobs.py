@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.operators import ingest, shops, signals
+from tillwatch.operators import approx, graph, history, ingest, models, quality, reports, sampling, shops, signals
 from tillwatch.sources.raw import read_raw_table
+from tillwatch.sources.sinks import persist_table, work_folder
 
 
 # ---------------------------------------------------------------- inputs
@@ -157,5 +158,264 @@ def shops_without_recent_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return shops.shops_without_recent_tests(typed_shops(spark, data_dir), tests, signals.reference_date(tx))
 
 
+def shop_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shops.shop_dashboard_table(
+        shop_overall_performance(spark, data_dir),
+        shop_check_rate_summary(spark, data_dir),
+        shop_training_needs(spark, data_dir),
+    )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_transactions(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return quality.load_audit(typed_shops(spark, data_dir), tx, tests)
+
+
+def validate_transactions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine table of raw sales breaking a validity rule (written, then read back)."""
+    bad = quality.validate_transactions(raw_transactions(spark, data_dir), typed_shops(spark, data_dir))
+    return persist_table(bad, quarantine_path or work_folder(spark, "quarantine_transactions"))
+
+
+def validate_test_purchases(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine table of raw visits breaking a validity rule (written, then read back)."""
+    bad = quality.validate_test_purchases(
+        raw_test_purchases(spark, data_dir), typed_shops(spark, data_dir), typed_transactions(spark, data_dir)
+    )
+    return persist_table(bad, quarantine_path or work_folder(spark, "quarantine_test_purchases"))
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_transaction_ids(raw_transactions(spark, data_dir))
+
+
+def duplicate_shop_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_shop_keys(typed_shops(spark, data_dir))
+
+
+def inconsistent_check_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inconsistent_check_outcomes(typed_transactions(spark, data_dir))
+
+
+def tests_at_unknown_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tests_at_unknown_shops(typed_test_purchases(spark, data_dir), typed_shops(spark, data_dir))
+
+
+def tests_by_unknown_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return quality.tests_by_unknown_cashiers(tests, tx)
+
+
+def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.arrival_lateness_profile(typed_transactions(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_profile(
+        {
+            "shop_dimensions": raw_shops(spark, data_dir),
+            "transactions": raw_transactions(spark, data_dir),
+            "test_purchases": raw_test_purchases(spark, data_dir),
+        }
+    )
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_spelling_variants(raw_transactions(spark, data_dir), raw_test_purchases(spark, data_dir))
+
+
+def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_rows(typed_transactions(spark, data_dir))
+
+
+def dedupe_test_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_rows(typed_test_purchases(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def shop_check_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shop_check_rate_summary(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
+
+
+def category_check_rate_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_check_rate_by_shop(typed_transactions(spark, data_dir))
+
+
+def category_mix_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_mix_by_format(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
+
+
+def regional_monthly_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.regional_monthly_check_rates(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
+
+
+def weekday_hour_check_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekday_hour_check_profile(typed_transactions(spark, data_dir))
+
+
+def time_band_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_band_check_rates(typed_transactions(spark, data_dir))
+
+
+def daily_estate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return reports.daily_estate_kpis(tx, tests)
+
+
+def category_audit_vs_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return reports.category_audit_vs_check_rates(tx, tests)
+
+
+def cashier_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cashier_activity_span(typed_transactions(spark, data_dir))
+
+
+def dormant_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = typed_transactions(spark, data_dir)
+    return reports.dormant_cashiers(reports.cashier_activity_span(tx), signals.reference_date(tx))
+
+
+def multi_shop_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.multi_shop_cashiers(typed_transactions(spark, data_dir))
+
+
+def cashier_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cashier_test_history(typed_test_purchases(spark, data_dir))
+
+
+def cashiers_never_tested(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return reports.cashiers_never_tested(signals.user_check_rate_stats(tx), tests)
+
+
+def rolling_90_day_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rolling_90_day_fail_counts(typed_test_purchases(spark, data_dir))
+
+
+def post_fail_check_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return reports.post_fail_check_rate_change(tests, tx)
+
+
+def check_rate_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.check_rate_percentile_ranks(signals.user_check_rate_stats(typed_transactions(spark, data_dir)))
+
+
+def lowest_check_rate_cashiers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    flags = signals.user_check_rate_flags(typed_transactions(spark, data_dir))
+    return reports.lowest_check_rate_cashiers_by_region(flags, typed_shops(spark, data_dir))
+
+
+def signal_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.signal_overlap_counts(training_flags(spark, data_dir))
+
+
+def shop_training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shop_training_needs(training_flags(spark, data_dir))
+
+
+def shop_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shop_risk_ranking(shop_training_needs(spark, data_dir))
+
+
+def test_purchase_target_sample(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    return sampling.test_purchase_target_sample(training_flags(spark, data_dir), seed=seed)
+
+
+def shared_staff_shop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.shared_staff_shop_groups(typed_transactions(spark, data_dir))
+
+
+def test_fail_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    pairs = training_flags(spark, data_dir).select("store_number", "user_id")
+    return models.test_fail_risk_model(tx, tests, pairs, signals.reference_date(tx))
+
+
+def cashier_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cashier_behaviour_clusters(typed_transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_distinct_cashiers_by_shop_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cashiers_by_shop_month(typed_transactions(spark, data_dir))
+
+
+def approx_check_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_check_rate_quantiles(signals.user_check_rate_stats(typed_transactions(spark, data_dir)))
+
+
+def approx_check_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_check_rate_bounds(signals.user_check_rate_stats(typed_transactions(spark, data_dir)))
+
+
+def approx_busiest_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_busiest_cashiers(typed_transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history
+
+
 def _date_param(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def _month_end(d: dt.date) -> dt.date:
+    first_next = (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return first_next - dt.timedelta(days=1)
+
+
+def _months_back(d: dt.date, months: int) -> dt.date:
+    """The month end ``months`` whole months before the month of ``d``."""
+    index = d.year * 12 + (d.month - 1) - months
+    return _month_end(dt.date(index // 12, index % 12 + 1, 1))
+
+
+def _latest_sale_date(tx: DataFrame) -> dt.date | None:
+    # A one-row aggregate: the only value brought to the driver.
+    return signals.reference_date(tx).first()["today"]
+
+
+def training_flags_as_of(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Flags as the run on ``as_of`` saw them (default: the month end six months before today)."""
+    tx, tests = _facts(spark, data_dir)
+    if as_of is None:
+        today = _latest_sale_date(tx) or dt.date.today()
+        as_of = _months_back(today, 6)
+    return history.training_flags_as_of(tx, tests, _date_param(as_of))
+
+
+def training_flag_changes(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: dt.date | str | None = None,
+    later: dt.date | str | None = None,
+) -> DataFrame:
+    """Pairs whose signals changed between two dates (default: six months ago and today)."""
+    tx, tests = _facts(spark, data_dir)
+    if earlier is None or later is None:
+        today = _latest_sale_date(tx) or dt.date.today()
+        earlier = earlier or _months_back(today, 6)
+        later = later or today
+    return history.training_flag_changes(tx, tests, _date_param(earlier), _date_param(later))
+
+
+def monthly_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, tests = _facts(spark, data_dir)
+    return history.monthly_flag_history(tx, tests)
+
+
+def flag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.flag_episodes(monthly_flag_history(spark, data_dir))

@@ -1,0 +1,4 @@
+SELECT 'training_flags' AS extract_name, COUNT(*) AS row_count FROM training_flags
+UNION ALL SELECT 'recent_test_purchase_fails', COUNT(*) FROM recent_fails
+UNION ALL SELECT 'shop_overall_performance', COUNT(*) FROM shop_performance
+UNION ALL SELECT 'test_purchases_processed', COUNT(*) FROM processed

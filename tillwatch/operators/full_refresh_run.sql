@@ -1,0 +1,7 @@
+SELECT 'shop_dimensions' AS output_name, COUNT(*) AS row_count FROM shops
+UNION ALL SELECT 'transactions', COUNT(*) FROM tx
+UNION ALL SELECT 'test_purchases', COUNT(*) FROM tp
+UNION ALL SELECT 'training_flags', COUNT(*) FROM training_flags
+UNION ALL SELECT 'recent_test_purchase_fails', COUNT(*) FROM recent_fails
+UNION ALL SELECT 'shop_overall_performance', COUNT(*) FROM shop_performance
+UNION ALL SELECT 'test_purchases_processed', COUNT(*) FROM processed

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.operators import approx, graph, history, ingest, models, quality, reports, sampling, shops, signals
+from tillwatch.plans import pipeline
+from tillwatch.sources import tables
 from tillwatch.sources.raw import read_raw_table
 from tillwatch.sources.sinks import persist_table, work_folder
 
@@ -419,3 +421,80 @@ def monthly_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.flag_episodes(monthly_flag_history(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loads and runs
+
+
+def _raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "shop_dimensions": raw_shops(spark, data_dir),
+        "transactions": raw_transactions(spark, data_dir),
+        "test_purchases": raw_test_purchases(spark, data_dir),
+    }
+
+
+def load_shop_dimensions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type the raw shop list and replace the stored shop table; return the stored rows."""
+    return tables.load_table(raw_shops(spark, data_dir), "shop_dimensions", path or work_folder(spark, "shop_dimensions"))
+
+
+def load_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type the raw sales and replace the stored transactions table; return the stored rows."""
+    return tables.load_table(raw_transactions(spark, data_dir), "transactions", path or work_folder(spark, "transactions"))
+
+
+def load_test_purchases(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type the raw visits and replace the stored test purchase table; return the stored rows."""
+    return tables.load_table(
+        raw_test_purchases(spark, data_dir), "test_purchases", path or work_folder(spark, "test_purchases")
+    )
+
+
+def export_bi_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four dashboard extracts; one row per extract with its row count."""
+    tx, tests = _facts(spark, data_dir)
+    return pipeline.export_bi_extracts(typed_shops(spark, data_dir), tx, tests, out_dir or work_folder(spark, "extracts"))
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly run over the raw inputs of ``data_dir``; returns the manifest of written outputs."""
+    return pipeline.full_refresh_run(spark, _raw_inputs(spark, data_dir), out_dir or work_folder(spark, "refresh"))
+
+
+def upsert_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge all raw sales into a latest-version table; returns the stored table."""
+    return tables.upsert_latest(typed_transactions(spark, data_dir), path or work_folder(spark, "upserted"))
+
+
+def _arrival_bounds(raw: DataFrame, parts: int) -> list[dt.datetime]:
+    # `parts` upper bounds of loaded_at: approximate quantiles, then the maximum.
+    # Only these few scalars reach the driver.
+    micros = F.unix_micros("loaded_at")
+    probs = [i / parts for i in range(1, parts)]
+    row = raw.agg(F.percentile_approx(micros, probs, 1000).alias("q"), F.max(micros).alias("m")).first()
+    if row["m"] is None:
+        return []
+    cuts = sorted({int(v) for v in (row["q"] or [])} | {int(row["m"])})
+    return [tables.from_micros(c) for c in cuts]
+
+
+def _incremental(spark: SparkSession, raw: DataFrame, table: str, path: str | None, parts: int) -> DataFrame:
+    path = path or work_folder(spark, f"incremental_{table}")
+    for until in _arrival_bounds(raw, parts):
+        tables.incremental_append(raw, table, path, until)
+    return tables.stored_rows(spark, path)
+
+
+def incremental_transactions_load(
+    spark: SparkSession, data_dir: str, path: str | None = None, parts: int = 3
+) -> DataFrame:
+    """Load the raw sales in ``parts`` consecutive arrival windows; returns every stored row."""
+    return _incremental(spark, raw_transactions(spark, data_dir), "transactions", path, parts)
+
+
+def incremental_test_purchases_load(
+    spark: SparkSession, data_dir: str, path: str | None = None, parts: int = 3
+) -> DataFrame:
+    """Load the raw visits in ``parts`` consecutive arrival windows; returns every stored row."""
+    return _incremental(spark, raw_test_purchases(spark, data_dir), "test_purchases", path, parts)

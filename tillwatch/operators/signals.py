@@ -353,6 +353,7 @@ def signal_tables(
     cfg: Thresholds = DEFAULT_THRESHOLDS,
     persist: bool = True,
     snapshots: DataFrame | None = None,
+    counters: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """All signal frames from one pass over the sales.
 
@@ -365,11 +366,17 @@ def signal_tables(
     per snapshot, as a run on that date would have seen it: only sales and
     visits dated on or before as_of count, and every frame gains an ``as_of``
     column that all groupings and joins include.
+
+    ``counters`` may be given instead of ``tx``: a table of
+    ``cashier_counters`` kept up to date elsewhere (for example by a stream).
     """
     snap = [] if snapshots is None else ["as_of"]
     if snapshots is not None:
         tests = tests.where(F.col("test_purchase_date").isNotNull())
-    counters = cashier_counters(tx, snapshots)
+    if counters is None:
+        counters = cashier_counters(tx, snapshots)
+    else:
+        counters = counters.repartition("user_id")
     if persist:
         counters = counters.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = pair_counters(counters, snap)

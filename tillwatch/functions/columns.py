@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.config import OUTSIDE_BAND, STORE_CODE_WIDTH, TIME_BANDS
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -37,10 +36,22 @@ def is_bool_text(c: str | Column) -> Column:
     return F.lower(col(c)).isin("true", "false")
 
 
+def _date_shape(c: Column) -> Column:
+    # Ten characters, dashes at positions 5 and 8, digits first and last: with
+    # a successful date cast this is exactly 'YYYY-MM-DD', without a regex.
+    return (
+        (F.length(c) == 10)
+        & (F.substring(c, 5, 1) == "-")
+        & (F.substring(c, 8, 1) == "-")
+        & F.substring(c, 1, 1).between("0", "9")
+        & F.substring(c, 10, 1).between("0", "9")
+    )
+
+
 def is_date_text(c: str | Column) -> Column:
     """True when the text is a real calendar date written 'YYYY-MM-DD'."""
     c = col(c)
-    return c.rlike(_DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return _date_shape(c) & c.try_cast("date").isNotNull()
 
 
 def is_time_text(c: str | Column) -> Column:
@@ -72,9 +83,10 @@ def strict_bool(name: str) -> Column:
 def strict_date(name: str) -> Column:
     """'YYYY-MM-DD' text as a date; other non-NULL text fails the job."""
     c = F.col(name)
+    parsed = c.try_cast("date")
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(is_date_text(c), F.try_to_date(c, "yyyy-MM-dd"))
+        .when(_date_shape(c) & parsed.isNotNull(), parsed)
         .otherwise(_fail("date", name, c))
     )
 
@@ -96,7 +108,7 @@ def local_datetime(date_name: str, time_name: str) -> Column:
     time zone.
     """
     text = F.concat(F.col(date_name), F.lit(" "), F.col(time_name))
-    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return text.try_cast("timestamp_ntz")
 
 
 def utc_date(ts: str | Column) -> Column:

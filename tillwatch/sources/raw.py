@@ -73,8 +73,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table stored as Parquet in ``data_dir`` (``<table>.parquet``)."""
-    return _project(spark.read.parquet(table_path(data_dir, table)), table)
+    """A raw table stored as Parquet in ``data_dir`` (``<table>.parquet``).
+
+    The raw schema is given, so no file footers are read to infer it, and
+    columns bind by name.
+    """
+    return spark.read.schema(raw_schema(table)).parquet(table_path(data_dir, table))
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

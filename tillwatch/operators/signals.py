@@ -8,11 +8,13 @@ Signal 4  categories a cashier checks far less (or more) often than their own
 
 Plan shape. The sales are read once and reduced to additive counters per
 (store_number, user_id, category) - partial aggregation absorbs busy shops and
-cashiers before the shuffle. The counters are repartitioned by user_id, so the
+cashiers before the shuffle. Every signal is computed from these counters,
+which are persisted (memory, spilling to disk) so the sales are scanned once
+however many branches read them. Later shuffles move counters, not sales: the
 per shop-and-cashier sums, the category baselines (a window partitioned by shop
-and cashier), the per-cashier category lists and the joins on user_id all run
-on that one partitioning without another exchange of sales data. Estate-wide
-scalars (cut-offs, today) are one-row frames joined by broadcast.
+and cashier) and the per-cashier lists. Estate-wide scalars (cut-offs, today)
+are one-row frames joined by broadcast; per-cashier lists are joined on user_id
+and broadcast by AQE when small.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ PAIR = ["store_number", "user_id"]
 def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Check counters and latest sale date per (store_number, user_id, category).
 
-    NULL keys form their own groups. The result is hash-partitioned by user_id.
+    NULL keys form their own groups.
 
     With ``snapshots`` (a frame with one ``as_of`` date per row) the counters
     are computed once per snapshot over the sales dated on or before it, and
@@ -62,10 +64,9 @@ def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None) -> DataF
     daily counters are replicated to the snapshots they belong to.
     """
     if snapshots is None:
-        grouped = tx.groupBy("store_number", "user_id", "category").agg(
+        return tx.groupBy("store_number", "user_id", "category").agg(
             *check_counters(), F.max("transaction_date").alias("latest_date")
         )
-        return grouped.repartition("user_id")
     daily = (
         tx.where(F.col("transaction_date").isNotNull())
         .groupBy("store_number", "user_id", "category", "transaction_date")
@@ -73,14 +74,13 @@ def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None) -> DataF
     )
     # Snapshots are a handful of dates (bounded by the calendar span).
     spread = daily.join(F.broadcast(snapshots), F.col("transaction_date") <= F.col("as_of"))
-    grouped = spread.groupBy("as_of", "store_number", "user_id", "category").agg(
+    return spread.groupBy("as_of", "store_number", "user_id", "category").agg(
         *sum_counters(), F.max("transaction_date").alias("latest_date")
     )
-    return grouped.repartition("user_id")
 
 
 def pair_counters(counters: DataFrame, snap: list[str] | tuple = ()) -> DataFrame:
-    """Counters summed per (store_number, user_id); keeps the user_id partitioning."""
+    """Counters summed per (store_number, user_id)."""
     return counters.groupBy(*snap, *PAIR).agg(*sum_counters())
 
 
@@ -375,8 +375,6 @@ def signal_tables(
         tests = tests.where(F.col("test_purchase_date").isNotNull())
     if counters is None:
         counters = cashier_counters(tx, snapshots)
-    else:
-        counters = counters.repartition("user_id")
     if persist:
         counters = counters.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = pair_counters(counters, snap)

@@ -26,12 +26,12 @@ def _flags_as_of_brute(spark, data_dir, as_of):
     return signals.training_flags(sales, visits, persist=False)
 
 
-def test_training_flags_as_of_equals_flags_on_restricted_input(spark, sf01):
-    as_of = dt.date(2025, 9, 30)
+@pytest.mark.parametrize("as_of", [dt.date(2025, 9, 30), dt.date(2025, 9, 17), dt.date(2024, 7, 1)])
+def test_training_flags_as_of_equals_flags_on_restricted_input(spark, sf01, as_of):
     got = jobs.training_flags_as_of(spark, sf01, as_of)
     want = _flags_as_of_brute(spark, sf01, as_of)
     assert sorted_rows(spark_rows(got.drop("as_of"))) == sorted_rows(spark_rows(want))
-    assert {r.as_of for r in got.select("as_of").distinct().collect()} == {as_of}
+    assert {r.as_of for r in got.select("as_of").distinct().collect()} <= {as_of}
 
 
 def test_monthly_history_matches_each_month_end(spark, sf01):

@@ -87,7 +87,7 @@ def training_flag_changes(
 
 def monthly_flag_history(tx: DataFrame, tests: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Training flags at every month end of the sales history, in one pass."""
-    flags = training_flags_at(tx, tests, month_end_snapshots(tx), cfg)
+    flags = training_flags_at(tx, tests, month_end_snapshots(tx), cfg, month_ends=True)
     return flags.select("as_of", *PAIR, *FLAG_VALUES)
 
 

@@ -49,31 +49,49 @@ from tillwatch.functions.columns import (
 from tillwatch.functions.ranks import exact_percentiles
 
 PAIR = ["store_number", "user_id"]
+_COUNTERS = ["rows", "check_known", "checks_completed", "pass_known", "passes"]
 
 # ---------------------------------------------------------------- counters
 
 
-def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None, month_ends: bool = False) -> DataFrame:
     """Check counters and latest sale date per (store_number, user_id, category).
 
     NULL keys form their own groups.
 
     With ``snapshots`` (a frame with one ``as_of`` date per row) the counters
     are computed once per snapshot over the sales dated on or before it, and
-    carry an ``as_of`` column. Sales are first reduced per day, and only the
-    daily counters are replicated to the snapshots they belong to.
+    carry an ``as_of`` column. Sales are first reduced per month (and per day
+    for the month a snapshot falls in), and only those counters are replicated
+    to the snapshots they belong to. With ``month_ends`` the caller promises
+    that every snapshot is the last day of a month, and the daily counters are
+    not built at all.
     """
     if snapshots is None:
         return tx.groupBy("store_number", "user_id", "category").agg(
             *check_counters(), F.max("transaction_date").alias("latest_date")
         )
-    daily = (
-        tx.where(F.col("transaction_date").isNotNull())
-        .groupBy("store_number", "user_id", "category", "transaction_date")
-        .agg(*check_counters())
+    keys = ["store_number", "user_id", "category"]
+    dated = tx.where(F.col("transaction_date").isNotNull())
+    # Whole months before a snapshot's month come from monthly counters; only
+    # the snapshot's own month needs daily counters. A month-end backfill thus
+    # replicates one row per key and month, not one per key and day.
+    monthly = dated.groupBy(*keys, F.last_day("transaction_date").alias("_month_end")).agg(
+        *check_counters(), F.max("transaction_date").alias("transaction_date")
     )
+    snaps = F.broadcast(snapshots.select("as_of", F.last_day("as_of").alias("_snap_month_end")))
     # Snapshots are a handful of dates (bounded by the calendar span).
-    spread = daily.join(F.broadcast(snapshots), F.col("transaction_date") <= F.col("as_of"))
+    whole = monthly.join(snaps, F.col("_month_end") <= F.col("as_of")).select(*keys, "as_of", *_COUNTERS, "transaction_date")
+    if month_ends:
+        return whole.groupBy("as_of", *keys).agg(*sum_counters(), F.max("transaction_date").alias("latest_date"))
+    daily = dated.groupBy(*keys, "transaction_date").agg(*check_counters())
+    partial = daily.join(
+        snaps,
+        (F.last_day("transaction_date") == F.col("_snap_month_end"))
+        & (F.col("transaction_date") <= F.col("as_of"))
+        & (F.col("_snap_month_end") > F.col("as_of")),
+    ).select(*keys, "as_of", *_COUNTERS, "transaction_date")
+    spread = whole.unionByName(partial)
     return spread.groupBy("as_of", "store_number", "user_id", "category").agg(
         *sum_counters(), F.max("transaction_date").alias("latest_date")
     )
@@ -354,6 +372,7 @@ def signal_tables(
     persist: bool = True,
     snapshots: DataFrame | None = None,
     counters: DataFrame | None = None,
+    month_ends: bool = False,
 ) -> dict[str, DataFrame]:
     """All signal frames from one pass over the sales.
 
@@ -374,10 +393,13 @@ def signal_tables(
     if snapshots is not None:
         tests = tests.where(F.col("test_purchase_date").isNotNull())
     if counters is None:
-        counters = cashier_counters(tx, snapshots)
+        counters = cashier_counters(tx, snapshots, month_ends)
     if persist:
         counters = counters.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = pair_counters(counters, snap)
+    if persist:
+        # Read by the Signal 1 anchor and three times by the cut-off ranking.
+        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     stats = _stats_from_pairs(pairs, snap)
     bounds = check_rate_bounds(stats, cfg, snap)
     today = counters.groupBy(*snap).agg(F.max("latest_date").alias("today"))
@@ -413,6 +435,7 @@ def signal_tables(
 
 def release(tables: dict[str, DataFrame]) -> None:
     """Drop the persisted counters of ``signal_tables``."""
+    tables["pairs"].unpersist()
     tables["counters"].unpersist()
 
 
@@ -466,13 +489,14 @@ def training_flags_at(
     snapshots: DataFrame,
     cfg: Thresholds = DEFAULT_THRESHOLDS,
     persist: bool = True,
+    month_ends: bool = False,
 ) -> DataFrame:
     """training_flags as runs on each ``as_of`` date of ``snapshots`` would have seen them.
 
     Sales and visits with a NULL date are left out. One pass over the data
     serves every snapshot.
     """
-    tables = signal_tables(tx, tests, cfg, persist, snapshots)
+    tables = signal_tables(tx, tests, cfg, persist, snapshots, month_ends=month_ends)
     return assemble_training_flags(tables, cfg)
 
 

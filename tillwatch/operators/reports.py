@@ -165,6 +165,19 @@ def time_band_check_rates(tx: DataFrame) -> DataFrame:
     return _with_rates(grouped, ["time_of_day_band", "category"])
 
 
+def category_check_rate_trend(tx: DataFrame) -> DataFrame:
+    """Per product category (raw text, NULL its own group) and sale month: sales, checks and check rate.
+
+    Follows whether category-specific training moves the ID-check rate.
+    """
+    grouped = (
+        tx.where(F.col("transaction_date").isNotNull())
+        .groupBy("category", month_start("transaction_date").alias("month"))
+        .agg(*check_counters()[:3])
+    )
+    return _with_rates(grouped, ["category", "month"])
+
+
 def daily_estate_kpis(tx: DataFrame, tests: DataFrame) -> DataFrame:
     """Per date: sales, checks, check rate, visits and passes."""
     sales = (

@@ -268,6 +268,10 @@ def time_band_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.time_band_check_rates(typed_transactions(spark, data_dir))
 
 
+def category_check_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_check_rate_trend(typed_transactions(spark, data_dir))
+
+
 def daily_estate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     tx, tests = _facts(spark, data_dir)
     return reports.daily_estate_kpis(tx, tests)

@@ -1,4 +1,4 @@
 SELECT store_number, COUNT(*) AS shop_rows,
-       list_sort(list_distinct(list(shop_name) FILTER (WHERE shop_name IS NOT NULL))) AS shop_names
+       COALESCE(list_sort(list_distinct(list(shop_name) FILTER (WHERE shop_name IS NOT NULL))), []::VARCHAR[]) AS shop_names
 FROM shops WHERE store_number IS NOT NULL
 GROUP BY store_number HAVING COUNT(*) >= 2

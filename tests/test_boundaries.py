@@ -233,7 +233,7 @@ def test_null_category_fail_and_issue(spark):
     assert flags["has_category_check_issue"] is False and flags["flagged_categories"] is None
 
 
-def test_rates_round_like_the_reference(spark):
+def test_rates_round_half_away_from_zero_on_the_binary_value(spark):
     sales = tx(spark, cashier("A", 57, 800))
     flags = signals.training_flags(sales, tp(spark, [])).first()
     assert flags.check_complete_rate == 0.0712

@@ -36,7 +36,7 @@ class Thresholds:
 
 DEFAULT_THRESHOLDS = Thresholds()
 
-# Output labels of the signals; they are part of the output contract.
+# Output labels of the signals; they appear verbatim in the results.
 UNSCORED = "Unscored - low volume"
 NORMAL = "Normal"
 CHECK_RATE_LOW = "Very low - rarely checking ID"

@@ -1,4 +1,4 @@
--- Shared typed inputs and signal building blocks for the reference queries.
+-- Shared typed inputs and signal building blocks for the SQL statements of the jobs.
 -- Rates are written as count ratios; labels and thresholds follow the job
 -- definitions in tillwatch/config.py.
 WITH shops AS (

@@ -284,3 +284,12 @@ def test_validation_reasons(spark):
     out = quality.validate_transactions(raw, shops(spark, [{}])).collect()
     reasons = sorted(tuple(r.reasons) for r in out)
     assert reasons == [("check_without_outcome", "malformed_value"), ("outcome_without_check", "unknown_store")]
+
+
+def test_load_rejects_a_delivery_missing_a_column(spark):
+    from tillwatch.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="raw-")
+    raw_tx(spark, [{}]).drop("id_check_passed").write.parquet(os.path.join(folder, "transactions.parquet"))
+    with pytest.raises(ValueError):
+        jobs.load_transactions(spark, folder, os.path.join(folder, "typed"))

@@ -431,28 +431,26 @@ def flag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "shop_dimensions": raw_shops(spark, data_dir),
-        "transactions": raw_transactions(spark, data_dir),
-        "test_purchases": raw_test_purchases(spark, data_dir),
-    }
+    # Loads check the delivered columns, so a missing one fails instead of reading as NULL.
+    return {t: read_raw_table(spark, data_dir, t, check_columns=True) for t in pipeline.TABLES}
 
 
 def load_shop_dimensions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Type the raw shop list and replace the stored shop table; return the stored rows."""
-    return tables.load_table(raw_shops(spark, data_dir), "shop_dimensions", path or work_folder(spark, "shop_dimensions"))
+    raw = read_raw_table(spark, data_dir, "shop_dimensions", check_columns=True)
+    return tables.load_table(raw, "shop_dimensions", path or work_folder(spark, "shop_dimensions"))
 
 
 def load_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Type the raw sales and replace the stored transactions table; return the stored rows."""
-    return tables.load_table(raw_transactions(spark, data_dir), "transactions", path or work_folder(spark, "transactions"))
+    raw = read_raw_table(spark, data_dir, "transactions", check_columns=True)
+    return tables.load_table(raw, "transactions", path or work_folder(spark, "transactions"))
 
 
 def load_test_purchases(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Type the raw visits and replace the stored test purchase table; return the stored rows."""
-    return tables.load_table(
-        raw_test_purchases(spark, data_dir), "test_purchases", path or work_folder(spark, "test_purchases")
-    )
+    raw = read_raw_table(spark, data_dir, "test_purchases", check_columns=True)
+    return tables.load_table(raw, "test_purchases", path or work_folder(spark, "test_purchases"))
 
 
 def export_bi_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,8 +56,9 @@ def raw_schema(table: str) -> T.StructType:
 
 def _project(df: DataFrame, table: str) -> DataFrame:
     cols = []
+    present = set(df.columns)
     for c in RAW_COLUMNS[table]:
-        if c not in df.columns:
+        if c not in present:
             if c == "loaded_at":
                 # A CSV export without arrival times: the load time is unknown.
                 cols.append(F.lit(None).cast("timestamp").alias(c))
@@ -72,13 +73,18 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_raw_table(spark: SparkSession, data_dir: str, table: str, check_columns: bool = False) -> DataFrame:
     """A raw table stored as Parquet in ``data_dir`` (``<table>.parquet``).
 
-    The raw schema is given, so no file footers are read to infer it, and
-    columns bind by name.
+    Columns bind by name. By default the raw schema is given, so no file footer
+    is read; a column missing from the files would then read as NULL. With
+    ``check_columns`` the delivered schema is read and a missing column raises
+    ValueError - the loads use this.
     """
-    return spark.read.schema(raw_schema(table)).parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    if check_columns:
+        return _project(spark.read.parquet(path), table)
+    return spark.read.schema(raw_schema(table)).parquet(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -96,10 +96,13 @@ def validate_typed(raw: DataFrame, table: str) -> None:
     """Raise ValueError if any raw value of ``table`` would not parse.
 
     Run before replacing a stored table, so that a bad input replaces nothing.
-    Reads only the parsed columns and stops at the first bad row.
+    Reads only the parsed columns, in one counting job; an example bad row is
+    fetched only when there is one.
     """
     if not PARSED_COLUMNS[table]:
         return
-    bad = raw.where(malformed_value(table)).limit(1).collect()
+    cond = malformed_value(table)
+    bad = raw.agg(F.count_if(cond).alias("bad")).first()["bad"]
     if bad:
-        raise ValueError(f"raw {table} holds a malformed value: {bad[0].asDict()}")
+        example = raw.where(cond).limit(1).collect()[0].asDict()
+        raise ValueError(f"raw {table} holds {bad} row(s) with a malformed value, e.g. {example}")

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tests.helpers import by_key, cashier, raw_shops, raw_tx, shops, tp, tx
+from tests.helpers import by_key, cashier, raw_tx, shops, tp, tx
 from tillwatch.config import (
     CATEGORY_HIGH,
     CATEGORY_LOW,

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sorted_rows, spark_rows
-from tests.helpers import cashier, raw_tp, raw_tx, tp, tx
-from tillwatch.operators import approx, graph, history, models, sampling, signals
+from tests.helpers import cashier, raw_tx, tp, tx
+from tillwatch.operators import graph, sampling, signals
 from tillwatch.plans import jobs
 from tillwatch.sources import tables
 from tillwatch.sources.sinks import export_csv, read_csv_extract

@@ -120,10 +120,6 @@ def utc_date(ts: str | Column) -> Column:
 # ---------------------------------------------------------------- rates
 
 
-def as_int(c: str | Column) -> Column:
-    return col(c).cast("int")
-
-
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double; NULL when den is 0 or NULL.
 
@@ -138,11 +134,6 @@ def round4(c: str | Column) -> Column:
     return F.round(col(c) * F.lit(10000.0)) / F.lit(10000.0)
 
 
-def share_passed(flag: str | Column) -> Column:
-    """Aggregate: share of rows whose flag is true; false and NULL count as not."""
-    return F.avg(F.when(col(flag), F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
 def count_true(flag: str | Column) -> Column:
     """Aggregate: rows whose flag is true, as bigint."""
     return F.count_if(col(flag)).cast("bigint")

@@ -295,3 +295,15 @@ def test_post_fail_and_rolling_counts_small_case(spark):
     assert (change.after_transactions, change.after_check_rate, change.change) == (4, 1.0, 0.5)
     rolling = {r.test_purchase_id: r.prior_fails_90_days for r in reports.rolling_90_day_fail_counts(visits).collect()}
     assert rolling == {"F1": 0, "P1": 1}
+
+
+def test_upsert_handles_a_correction_that_moves_the_sale_month(spark):
+    from tillwatch.operators.ingest import load_transactions
+
+    path = tempfile.mkdtemp(prefix="ups-") + "/t"
+    first = raw_tx(spark, [{"transaction_id": "T1", "transaction_date": "2024-01-31", "loaded_at": dt.datetime(2024, 2, 1)},
+                           {"transaction_id": "T2", "transaction_date": "2024-01-15", "loaded_at": dt.datetime(2024, 2, 1)}])
+    tables.upsert_latest(load_transactions(first), path)
+    fix = raw_tx(spark, [{"transaction_id": "T1", "transaction_date": "2024-02-01", "loaded_at": dt.datetime(2024, 2, 3)}])
+    stored = {r.transaction_id: r.transaction_date for r in tables.upsert_latest(load_transactions(fix), path).collect()}
+    assert stored == {"T1": dt.date(2024, 2, 1), "T2": dt.date(2024, 1, 15)}

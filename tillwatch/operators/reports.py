@@ -299,9 +299,12 @@ def rolling_90_day_fail_counts(tests: DataFrame, days: int = 90) -> DataFrame:
 def post_fail_check_rate_change(tests: DataFrame, tx: DataFrame, days: int = 90) -> DataFrame:
     """Per failed visit: the cashier's check rate in the ``days`` days before and after it.
 
-    Sales are reduced to daily counters per shop and cashier, so each fail meets
-    at most one row per day of its pair's history. Identical fail rows are
-    handled once and repeated at the end.
+    Sales are reduced to daily counters per shop and cashier, and each fail's
+    date is added as an empty day; two range windows over a pair's days (at
+    most one row per calendar day) then sum the counters before and after
+    every date. Nothing is joined row by row, so a busy cashier with many fails
+    costs one sort of its days. Identical fail rows are handled once and
+    repeated at the end.
     """
     fails = (
         tests.where(
@@ -314,40 +317,40 @@ def post_fail_check_rate_change(tests: DataFrame, tx: DataFrame, days: int = 90)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     daily = (
-        tx.where(F.col("transaction_date").isNotNull())
-        .groupBy(*PAIR, "transaction_date")
+        tx.where(F.col("transaction_date").isNotNull() & F.col("store_number").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(*PAIR, F.col("transaction_date").alias("day"))
         .agg(*check_counters()[:3])
     )
-    d = F.col("test_purchase_date")
-    near = (
-        (F.col("f.store_number") == F.col("s.store_number"))
-        & (F.col("f.user_id") == F.col("s.user_id"))
-        & F.col("transaction_date").between(F.date_sub(d, days), F.date_add(d, days))
-    )
-    joined = fails.alias("f").join(daily.alias("s"), near, "left")
-    before = F.col("transaction_date") < d
-    after = F.col("transaction_date") > d
-
-    def part(cond: Column, name: str) -> Column:
-        return F.sum(F.when(cond, F.col(name)).otherwise(F.lit(0))).cast("bigint")
-
-    grouped = joined.groupBy(
-        F.col("f.test_purchase_id").alias("test_purchase_id"),
-        F.col("f.store_number").alias("store_number"),
-        F.col("f.user_id").alias("user_id"),
-        F.col("f.test_purchase_date").alias("test_purchase_date"),
-        F.col("f._copies").alias("_copies"),
-    ).agg(
-        part(before, "rows").alias("before_transactions"),
-        part(before, "check_known").alias("_b_known"),
-        part(before, "checks_completed").alias("_b_done"),
-        part(after, "rows").alias("after_transactions"),
-        part(after, "check_known").alias("_a_known"),
-        part(after, "checks_completed").alias("_a_done"),
+    fail_days = fails.select(*PAIR, F.col("test_purchase_date").alias("day")).distinct()
+    zero = [F.lit(0).cast("bigint").alias(c) for c in ("rows", "check_known", "checks_completed")]
+    days_of_pair = (
+        daily.unionByName(fail_days.select(*PAIR, "day", *zero))
+        .groupBy(*PAIR, "day")
+        .agg(*[F.sum(c).alias(c) for c in ("rows", "check_known", "checks_completed")])
+    )
+    order = Window.partitionBy(*PAIR).orderBy(F.unix_date("day"))
+    before = order.rangeBetween(-days, -1)
+    after = order.rangeBetween(1, days)
+
+    def total(name: str, frame) -> Column:
+        return F.coalesce(F.sum(name).over(frame), F.lit(0)).cast("bigint")
+
+    windows = days_of_pair.select(
+        *PAIR,
+        "day",
+        total("rows", before).alias("before_transactions"),
+        total("check_known", before).alias("_b_known"),
+        total("checks_completed", before).alias("_b_done"),
+        total("rows", after).alias("after_transactions"),
+        total("check_known", after).alias("_a_known"),
+        total("checks_completed", after).alias("_a_done"),
+    )
+    joined = fails.join(
+        windows.withColumnRenamed("day", "test_purchase_date"), [*PAIR, "test_purchase_date"], "inner"
     )
     before_rate = ratio("_b_done", "_b_known")
     after_rate = ratio("_a_done", "_a_known")
-    return grouped.select(
+    return joined.select(
         "test_purchase_id",
         "store_number",
         "user_id",

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.operators.signals import PAIR, TRAINING_FLAG_COLUMNS, signals_tripped, training_flags_at
+from tillwatch.operators.signals import (
+    PAIR,
+    TRAINING_FLAG_COLUMNS,
+    signals_tripped,
+    training_flags,
+    training_flags_at,
+)
 
 FLAG_VALUES = ["check_rate_flag", "pass_rate_flag", "has_recent_test_purchase_fail", "has_category_check_issue"]
 
@@ -38,9 +44,16 @@ def month_end_snapshots(tx: DataFrame) -> DataFrame:
 def training_flags_as_of(
     tx: DataFrame, tests: DataFrame, as_of: dt.date, cfg: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """training_flags over sales and visits dated on or before ``as_of``."""
-    snaps = snapshot_dates(tx.sparkSession, [as_of])
-    return training_flags_at(tx, tests, snaps, cfg).select("as_of", *TRAINING_FLAG_COLUMNS)
+    """training_flags over sales and visits dated on or before ``as_of``.
+
+    One date needs no snapshot table: the inputs are filtered and the flags
+    computed as usual, in one pass over the sales.
+    """
+    day = F.lit(as_of)
+    kept_tx = tx.where(F.col("transaction_date") <= day)
+    kept_tests = tests.where(F.col("test_purchase_date") <= day)
+    flags = training_flags(kept_tx, kept_tests, cfg)
+    return flags.select(day.alias("as_of"), *TRAINING_FLAG_COLUMNS)
 
 
 def training_flag_changes(

@@ -92,6 +92,14 @@ def shop_check_rate_summary(tx: DataFrame, shops: DataFrame) -> DataFrame:
     return with_known_shop(summary, shops)
 
 
+def shop_sales_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per shop code: sales and check rate, from shop-cashier check counters."""
+    per_shop = pairs.groupBy("store_number").agg(*sum_counters(("rows", "check_known", "checks_completed")))
+    return per_shop.select(
+        "store_number", F.col("rows").alias("transactions"), check_complete_rate().alias("check_complete_rate")
+    )
+
+
 def category_check_rate_by_shop(tx: DataFrame) -> DataFrame:
     """Per shop code and category: sales, checks, check rate and share of the shop's sales."""
     grouped = tx.groupBy("store_number", "category").agg(*check_counters()[:3])

@@ -169,9 +169,18 @@ def flag_check_rates(
     )
 
 
+def shared_stats(tx: DataFrame) -> DataFrame:
+    """user_check_rate_stats kept in memory (spilling to disk) for jobs that read it several times.
+
+    The cut-offs read the stats three times and the flags once more; keeping
+    the shop-cashier rows means the sales are scanned once.
+    """
+    return user_check_rate_stats(tx).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def user_check_rate_flags(tx: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Signal 1: label each cashier whose check rate is unusually low or high."""
-    stats = user_check_rate_stats(tx)
+    stats = shared_stats(tx)
     return flag_check_rates(stats, check_rate_bounds(stats, cfg), cfg)
 
 

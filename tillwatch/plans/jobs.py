@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,7 @@ def user_check_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = signals.user_check_rate_stats(typed_transactions(spark, data_dir))
-    return signals.check_rate_bounds(stats)
+    return signals.check_rate_bounds(signals.shared_stats(typed_transactions(spark, data_dir)))
 
 
 def user_check_rate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +161,14 @@ def shops_without_recent_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Sales figures and training needs come from one set of signal counters.
+    tx, tests = _facts(spark, data_dir)
+    tables = signals.signal_tables(tx, tests)
+    flags = signals.assemble_training_flags(tables)
     return shops.shop_dashboard_table(
-        shop_overall_performance(spark, data_dir),
-        shop_check_rate_summary(spark, data_dir),
-        shop_training_needs(spark, data_dir),
+        shops.shop_overall_performance(tests, typed_shops(spark, data_dir)),
+        reports.shop_sales_from_pairs(tables["pairs"]),
+        reports.shop_training_needs(flags),
     )
 
 
@@ -287,8 +291,9 @@ def cashier_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = typed_transactions(spark, data_dir)
-    return reports.dormant_cashiers(reports.cashier_activity_span(tx), signals.reference_date(tx))
+    # The span is read twice (rows and today = latest last_date), so it is kept.
+    span = reports.cashier_activity_span(typed_transactions(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return reports.dormant_cashiers(span, span.agg(F.max("last_date").alias("today")))
 
 
 def multi_shop_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +319,7 @@ def post_fail_check_rate_change(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def check_rate_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.check_rate_percentile_ranks(signals.user_check_rate_stats(typed_transactions(spark, data_dir)))
+    return reports.check_rate_percentile_ranks(signals.shared_stats(typed_transactions(spark, data_dir)))
 
 
 def lowest_check_rate_cashiers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

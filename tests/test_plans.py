@@ -43,8 +43,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert schemas == ["store_number:string,user_id:string,id_check_complete:string"]
 
 
-def test_flagship_scans_sales_once(spark, sf001):
-    text = plan_text(jobs.training_flags(spark, sf001))
+@pytest.mark.parametrize(
+    "name",
+    ["training_flags", "training_flag_counts", "check_rate_bounds", "user_check_rate_flags",
+     "check_rate_percentile_ranks", "lowest_check_rate_cashiers_by_region", "dormant_cashiers",
+     "shop_dashboard_table", "training_flags_as_of", "signal_overlap_counts"],
+)
+def test_sales_are_scanned_once(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
     sales_scans = [m for m in re.findall(r"Location: InMemoryFileIndex \[[^\]]*\]", text) if "transactions.parquet" in m]
     assert len(sales_scans) == 1, text
 

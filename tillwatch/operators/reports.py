@@ -125,6 +125,31 @@ def category_mix_by_format(tx: DataFrame, shops: DataFrame) -> DataFrame:
     return grouped.select("format", "category", "transactions", (F.col("transactions") / format_total).alias("share_of_format"))
 
 
+def region_format_check_rates(tx: DataFrame, shops: DataFrame) -> DataFrame:
+    """ID-check completion rate of sales rolled up from region and format, to region, to the estate.
+
+    The till-side companion of the test purchase rollup: sales at listed shops
+    count once per matching shop row; a NULL region or format is its own group,
+    told apart from a rolled-up NULL by ``level``.
+    """
+    per_shop = tx.where(F.col("store_number").isNotNull()).groupBy("store_number").agg(*check_counters()[:3])
+    joined = per_shop.join(shops.select("store_number", "region", "format"), "store_number", "inner")
+    rolled = joined.rollup("region", "format").agg(
+        F.grouping_id().alias("_level"),
+        F.count_distinct("store_number").cast("bigint").alias("shops"),
+        *sum_counters(("rows", "check_known", "checks_completed")),
+    )
+    level = F.when(F.col("_level") == 0, "region_format").when(F.col("_level") == 1, "region").otherwise("estate")
+    return rolled.select(
+        level.alias("level"),
+        "region",
+        "format",
+        "shops",
+        F.col("rows").alias("transactions"),
+        check_complete_rate().alias("check_complete_rate"),
+    )
+
+
 def regional_monthly_check_rates(tx: DataFrame, shops: DataFrame) -> DataFrame:
     """Monthly check and pass rates per region (sales at listed shops, per matching shop row)."""
     per_shop = (

@@ -260,6 +260,10 @@ def category_mix_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_mix_by_format(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
 
 
+def region_format_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_format_check_rates(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
+
+
 def regional_monthly_check_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.regional_monthly_check_rates(typed_transactions(spark, data_dir), typed_shops(spark, data_dir))
 

@@ -116,7 +116,7 @@ def _stats_from_pairs(pairs: DataFrame, snap: list[str] | tuple = ()) -> DataFra
 
 def user_check_rate_stats(tx: DataFrame) -> DataFrame:
     """Sales volume and ID-check completion rate per shop and cashier."""
-    pairs = tx.groupBy(*PAIR).agg(*check_counters(passed="id_check_passed")[:3])
+    pairs = tx.groupBy(*PAIR).agg(*check_counters()[:3])
     return _stats_from_pairs(pairs)
 
 

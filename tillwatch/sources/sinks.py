@@ -27,13 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     set as the checkpoint folder. On a cluster the setting is required, since a
     machine-local folder would not be shared.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="tillwatch-")
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder: keep both in step.
+        sc.setCheckpointDir(path)
     return path
 
 

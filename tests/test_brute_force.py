@@ -259,11 +259,12 @@ def test_extracts_survive_a_write_and_a_text_read(spark):
     # Made-up rows with a leading-zero code, a comma, a quote and NULLs.
     df = spark.createDataFrame(
         [("007", 'Shop "North", Unit 1', 0.0005, True, dt.datetime(2024, 1, 7, 18, 5, 0), dt.date(2024, 1, 7)),
+         ("008", "Two\nlines", 1.0, False, dt.datetime(2024, 1, 8, 9, 0, 0), dt.date(2024, 1, 8)),
          (None, None, None, None, None, None)],
         "store_number string, name string, rate double, flag boolean, at timestamp_ntz, day date",
     )
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "extract")
-    assert export_csv(df, path) == 2
+    assert export_csv(df, path) == 3
     header = [open(os.path.join(path, f)).readline().strip() for f in os.listdir(path) if f.endswith(".csv")]
     assert all(h == "store_number,name,rate,flag,at,day" for h in header if h)
     text = " ".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))

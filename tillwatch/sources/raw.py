@@ -87,12 +87,14 @@ def read_raw_table(spark: SparkSession, data_dir: str, table: str, check_columns
     return spark.read.schema(raw_schema(table)).parquet(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """A raw table delivered as a headered CSV file or folder.
 
     Every field is read as text (no schema inference, which would strip the
     leading zeros of shop codes), an empty field is NULL, doubled quotes inside
-    a quoted field are one quote, and a malformed line fails the read.
+    a quoted field are one quote, and a malformed line fails the read. Set
+    ``multiline`` when quoted fields may hold line breaks; each file is then
+    read by one task instead of being split.
     """
     df = (
         spark.read.options(
@@ -100,6 +102,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
             inferSchema=False,
             escape='"',
             mode="FAILFAST",
+            multiLine=multiline,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )

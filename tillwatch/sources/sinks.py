@@ -106,7 +106,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .option("emptyValue", '""')
         .csv(path)
     )
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    # Quoted fields may hold line breaks, so records are parsed across lines.
+    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -114,6 +115,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     text = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))

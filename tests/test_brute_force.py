@@ -213,7 +213,13 @@ def test_behaviour_clusters_cover_every_keyed_pair(spark, sf01):
     out = jobs.cashier_behaviour_clusters(spark, sf01)
     stats = jobs.user_check_rate_stats(spark, sf01).where(F.col("store_number").isNotNull() & F.col("user_id").isNotNull())
     assert out.count() == stats.count()
-    assert {r.cluster for r in out.select("cluster").distinct().collect()} <= set(range(4))
+    first = {(r.store_number, r.user_id): r.cluster for r in out.collect()}
+    again = {(r.store_number, r.user_id): r.cluster for r in jobs.cashier_behaviour_clusters(spark, sf01).collect()}
+    assert first == again
+    assert set(first.values()) == set(range(4))
+    # Profiles differ in behaviour: their mean check rates are not all equal.
+    means = [r.m for r in out.groupBy("cluster").agg(F.avg("check_rate").alias("m")).collect()]
+    assert max(means) - min(means) > 0.05
 
 
 def test_upsert_keeps_latest_version_in_any_batching(spark, sf01):

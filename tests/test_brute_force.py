@@ -279,6 +279,15 @@ def test_extracts_survive_a_write_and_a_text_read(spark):
     assert sorted_rows(spark_rows(back)) == sorted_rows(spark_rows(df))
 
 
+def test_doubles_are_written_in_plain_notation_and_read_back_exactly(spark):
+    from tillwatch.sources.sinks import plain_double_text
+
+    values = [0.0005, 1e-9, 0.8666666666666667, 12345678.123456789, 1e7, -2.5e12, 1.0, 0.0, -0.0003]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", plain_double_text(F.col("x")).alias("t")).collect():
+        assert "E" not in r.t and float(r.t) == r.x
+
+
 def test_streaming_free_helpers_reject_bad_windows(spark):
     raw = raw_tx(spark, [{"loaded_at": dt.datetime(2024, 1, 1)}, {"loaded_at": dt.datetime(2024, 1, 2)}])
     path = tempfile.mkdtemp(prefix="inc-") + "/t"

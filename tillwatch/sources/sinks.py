@@ -61,16 +61,26 @@ def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
 def plain_double_text(c: F.Column) -> F.Column:
     """A double as text in plain decimal notation that parses back to the same double.
 
-    Java's shortest round-trip text is kept when it has no exponent. Small
-    values (written like '5.0E-4') go through an exact decimal with 30 places,
-    whose trailing zeros are then dropped. Magnitudes of 1e7 and more keep the
-    exponent form.
+    Java's shortest round-trip text is kept when it has no exponent. Otherwise
+    its digits (at most 17 significant) are written out through an exact
+    decimal: 30 places from 1e-13 up to 1e7, 10 places from 1e7 up to 1e28,
+    with trailing zeros dropped. Smaller and larger magnitudes keep the
+    exponent form, which no fixed number of places could hold exactly.
     """
     text = c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.cast("decimal(38,30)").cast("string"), "0+$", ""), r"\.$", ".0"
+
+    def through(decimal_type: str) -> F.Column:
+        digits = text.cast(decimal_type).cast("string")
+        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
+
+    size = F.abs(c)
+    return (
+        F.when(~text.contains("E"), text)
+        .when(size < F.lit(1e-13), text)
+        .when(size < F.lit(1e7), through("decimal(38,30)"))
+        .when(size < F.lit(1e28), through("decimal(38,10)"))
+        .otherwise(text)
     )
-    return F.when(~text.contains("E"), text).when(F.abs(c) < F.lit(1e7), plain).otherwise(text)
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:

@@ -117,3 +117,13 @@ def test_schema_of_flags_is_stable(spark, sf001):
         ("has_recent_test_purchase_fail", T.BooleanType()), ("failed_categories", T.StringType()),
         ("has_category_check_issue", T.BooleanType()), ("flagged_categories", T.StringType()),
     ]
+
+
+def test_raw_csv_with_line_breaks_in_quoted_fields(spark):
+    # Made-up shop rows; one name holds a line break inside quotes.
+    folder = tempfile.mkdtemp(prefix="rawcsv-ml-")
+    path = os.path.join(folder, "shops.csv")
+    with open(path, "w") as out:
+        out.write('store_number,shop_name,region,format\n7,"Harbour\nStreet",North,Local\n12,"Quay ""Side""",,Superstore\n')
+    rows = sorted(tuple(r) for r in read_raw_csv(spark, path, "shop_dimensions", multiline=True).collect())
+    assert rows == [("12", 'Quay "Side"', None, "Superstore"), ("7", "Harbour\nStreet", "North", "Local")]

@@ -6,13 +6,32 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm import mixing
+from tillwatch.llm import exact_dedup, mixing, packing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary files; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of each document, and whether it is the one that stays."""
+    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of each document."""
+    return simhash.near_duplicate_components(_table(spark, data_dir, "documents"))
+
+
 def mixed_words_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix of all sources takes from each document, with its source's size and target."""
     return mixing.words_taken(_table(spark, data_dir, "documents"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.llm import exact_dedup, mixing, packing, simhash
+from tillwatch.llm import exact_dedup, language, mixing, packing, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,24 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_words_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix of all sources takes from each document, with its source's size and target."""
     return mixing.words_taken(_table(spark, data_dir, "documents"))
+
+
+def _remainder(divisor: int) -> F.Column:
+    """A stable split of documents: the CRC-32 of doc_id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, from a third of the documents held out and the labels of the rest."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(docs, labels, _remainder(3) != 1)
+    predicted = (F.col("score") >= 0.7).cast("int")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the labelled documents outside a held-out quarter."""
+    found = language.identify_languages(_table(spark, data_dir, "documents"), _remainder(4) != 2)
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import exact_dedup, language, mixing, packing, simhash, toxicity
+from tillwatch.llm import archives, exact_dedup, language, mixing, neighbours, packing, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.identify_languages(_table(spark, data_dir, "documents"), _remainder(4) != 2)
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each line of each document, from one encoding of its whole text.
+
+    ``tokenizer_dir`` holds the vocabulary files; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_counts.section_token_counts(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What packaged web archives hold of each page after writing and reading them back."""
+    return archives.archive_round_trip(_table(spark, data_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    return neighbours.nearest_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

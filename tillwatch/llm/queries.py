@@ -46,7 +46,7 @@ def _remainder(divisor: int) -> F.Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document, from a third of the documents held out and the labels of the rest."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    scores = toxicity.score_toxicity(docs, labels, _remainder(3) != 1)
+    scores = toxicity.score_toxicity(docs, toxicity.learn_spans(docs, labels, _remainder(3) != 1))
     predicted = (F.col("score") >= 0.7).cast("int")
     held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")

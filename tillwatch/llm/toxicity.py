@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,15 +162,20 @@ def fit_spans(texts: list[str], toxic: list[bool], min_count: int = 5, width: in
     return field
 
 
+def _marginals(field: SpanField, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of all words of ``texts``, end to end, and the number of words in each."""
+    index = field.words.get
+    found = [[index(w) or index(_stem(w), _OTHER) for w in _TOKEN.findall(t)] for t in texts]
+    lengths = np.array([len(f) for f in found], np.int64)
+    words = np.fromiter((w for f in found for w in f), np.int64, int(lengths.sum()))
+    return field.marginals(words, lengths), lengths
+
+
 def _scored(field: SpanField):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = field.words.get
         for frame in frames:
             texts = [(t or "").lower() for t in frame["text"]]
-            found = [[index(w) or index(_stem(w), _OTHER) for w in _TOKEN.findall(t)] for t in texts]
-            lengths = np.array([len(f) for f in found], np.int64)
-            words = np.fromiter((w for f in found for w in f), np.int64, int(lengths.sum()))
-            p = field.marginals(words, lengths)
+            p, lengths = _marginals(field, texts)
             ends = np.cumsum(lengths)
             spans = [
                 _spans(text, p[start:end] >= 0.5) if (p[start:end] >= 0.5).any() else []
@@ -180,6 +186,15 @@ def _scored(field: SpanField):
     return run
 
 
+def _passed(field: SpanField, text_column: int, below: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or "").lower() for t in batch.column(text_column).to_pylist()]
+            yield batch.filter(pa.array(field.scores(*_marginals(field, texts)) < below))
+
+    return run
+
+
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     """Character offsets of the runs of toxic tokens."""
     spans: list[dict[str, int]] = []
@@ -193,21 +208,33 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 4000) -> DataFrame:
-    """Per document: doc_id, score (0 to 1) and spans (start and end of each toxic run of words).
+def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 4000) -> SpanField:
+    """Fit a field on the driver from at most ``max_texts`` texts of each label.
 
-    The field is fitted on the driver from at most ``max_texts`` texts of each
-    label (``labels``: doc_id, toxic), chosen by a hash of doc_id among rows that
-    meet ``may_learn``. Texts that are NULL or hold no words score 0. Span
-    offsets count characters of the text in lower case. Repeated rows are scored
-    alike; an empty table gives an empty result.
+    ``labels`` has doc_id and toxic. Texts are chosen by a hash of doc_id among the
+    rows of ``labels`` that meet ``may_learn``.
     """
     usable = labels.where(may_learn & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     chosen = [usable.where(F.col("toxic") == flag).orderBy(F.xxhash64("doc_id")).limit(max_texts) for flag in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas()
     sample = sample.drop_duplicates("doc_id").sort_values("doc_id")
-    field = fit_spans(list(sample["text"]), [bool(t) for t in sample["toxic"]])
+    return fit_spans(list(sample["text"]), [bool(t) for t in sample["toxic"]])
+
+
+def score_toxicity(docs: DataFrame, field: SpanField) -> DataFrame:
+    """Per document: doc_id, score (0 to 1) and spans (start and end of each toxic run of words).
+
+    Texts that are NULL or hold no words score 0. Span offsets count characters
+    of the text in lower case. Repeated rows are scored alike; an empty table
+    gives an empty result.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
         _scored(field), f"doc_id {id_type}, score double, spans array<struct<start: int, end: int>>"
     )
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, may_learn: Column, below: float) -> DataFrame:
+    """The rows of ``docs`` that score less than ``below``, with all their columns."""
+    field = learn_spans(docs, labels, may_learn)
+    return docs.mapInArrow(_passed(field, docs.columns.index("text"), below), docs.schema)

@@ -150,7 +150,8 @@ def mix_sources(
         (F.least(end, block_start + block_words) - F.greatest("_start", block_start)).alias("_length"),
     )
     mix = (
-        pieces.join(_slots(targets, block_words, shard_slots, seed), ["source_key", "block"])
+        # Slots come out of a few rows, so their size is underestimated: they must not be broadcast.
+        pieces.join(_slots(targets, block_words, shard_slots, seed).hint("merge"), ["source_key", "block"])
         .withColumn("words", F.least(F.col("_length"), F.col("_take") - F.col("at")))
         .where("words > 0")
         .select("row", "doc_id", "shard", "slot", "at", "pass", "first_word", "words")

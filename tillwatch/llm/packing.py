@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,23 @@ from tillwatch.llm.placement import running_start
 from tillwatch.sources.sinks import shared_folder
 
 SEPARATOR_ID = 1
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 800_000
 _BREAKS = str.maketrans("\t\n\r", "   ")
 
 
+def _word_and_mark(word: str) -> tuple[str, str]:
+    """A word in lower case (if ASCII, where case has one rule) and the mark after its letters, if any."""
+    plain, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
+    return (plain.lower() if plain.isascii() else plain), mark
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that never join words across white space.
 
     Each distinct word is encoded once and remembered, up to a fixed number of
-    words; ids come as little-endian unsigned 32-bit bytes.
+    words; ids come as little-endian unsigned 32-bit bytes. The tokenizer must
+    ignore case and set off a full stop or comma from letters before it, so that
+    such forms of a known word need no encoding of their own.
     """
 
     def __init__(self, path: str):
@@ -47,22 +57,33 @@ class WordTokenizer:
         if len(self._known) > _MEMO_WORDS:
             self._known.clear()
         known = self._known
-        new = list({w for text in words for w in text if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        forms = {w: _word_and_mark(w) for text in words for w in text if w not in known}
+        new = list({part for form in forms.values() for part in form if part not in known})
+        for at in range(0, len(new), 50_000):
+            part = new[at : at + 50_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+                known[word] = array("I", found.ids).tobytes()
+        for word, (plain, mark) in forms.items():
+            known[word] = known[plain] + known[mark]
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return WordTokenizer(path)
+
+
 def _pieces(tokenizer_file: str, capacity: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for frame in frames:
+            texts = [t or "" for t in frame["text"]]
+            encoded = (ids for at in range(0, len(texts), 500) for ids in tokenizer.encode_batch(texts[at : at + 500]))
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], tokenizer.encode_batch([t or "" for t in frame["text"]])):
+            for doc_id, ids in zip(frame["doc_id"], encoded):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[start * 4 : (start + capacity) * 4]

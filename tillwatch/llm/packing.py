@@ -17,6 +17,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from tillwatch.llm.placement import running_start
 from tillwatch.sources.sinks import shared_folder
 
 SEPARATOR_ID = 1
-_MEMO_WORDS = 800_000
+_MEMO_WORDS = 1_500_000
 _BREAKS = str.maketrans("\t\n\r", "   ")
 
 
@@ -57,7 +58,7 @@ class WordTokenizer:
         if len(self._known) > _MEMO_WORDS:
             self._known.clear()
         known = self._known
-        forms = {w: _word_and_mark(w) for text in words for w in text if w not in known}
+        forms = {w: _word_and_mark(w) for w in set(chain.from_iterable(words)).difference(known)}
         new = list({part for form in forms.values() for part in form if part not in known})
         for at in range(0, len(new), 50_000):
             part = new[at : at + 50_000]

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -120,35 +119,44 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
     return w
 
 
-def toxic_words(texts: list[list[str]], toxic: list[bool]) -> set[str]:
-    """Words and stems whose contexts lie in toxic texts far more often than chance allows."""
-    contexts: tuple[set, set] = (set(), set())
-    for words, flag in zip(texts, toxic):
-        for units in (words, map(_stem, words)):
-            contexts[flag].update(zip(["", *words], units, [*words[1:], ""]))
-    bad, good = (Counter(w for _, w, _ in contexts[flag]) for flag in (True, False))
-    share = len(contexts[True]) / max(1, len(contexts[True]) + len(contexts[False]))
-    found = set()
-    for word, k in bad.items():
-        n = k + good[word]
-        if k / n > max(share, 0.8):
-            surprise = k * math.log(k / n / share) + ((n - k) * math.log((n - k) / n / (1 - share)) if n > k else 0)
-            if surprise > math.log(len(bad)) + 5:
-                found.add(word)
-    return found
+def telling_units(units: np.ndarray, before: np.ndarray, after: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words or stems have contexts in toxic texts far more often than chance allows.
+
+    Arrays hold one entry per token: the unit, its neighbours, and whether the text is toxic.
+    """
+    mix = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+    contexts = sum(x.astype(np.uint64) * m for x, m in zip((before, units, after), mix)) * np.uint64(2) + toxic
+    _, first = np.unique(contexts, return_index=True)
+    k, total = np.bincount(units[first], toxic[first], n), np.bincount(units[first], minlength=n)
+    share = np.clip(toxic[first].mean(), 1e-9, 1 - 1e-9)
+    rate = k / np.maximum(total, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = k * np.log(rate / share) + np.where(total > k, (total - k) * np.log((1 - rate) / (1 - share)), 0)
+    return (rate > max(share, 0.8)) & (surprise > math.log(n) + 5)
 
 
 def fit_spans(texts: list[str], toxic: list[bool], min_count: int = 5, width: int = 64, steps: int = 20) -> SpanField:
     """Fit the field on labelled texts; without a toxic word to learn, every token scores near 0."""
-    split = [_TOKEN.findall((t or "").lower()) for t in texts]
-    lexicon = toxic_words(split, toxic) if any(toxic) and not all(toxic) else set()
-    counts = Counter(w for words in split for w in words)
-    frequent = {w for w, n in counts.items() if n >= min_count}
-    rare = Counter(_stem(w) for w in counts if w not in frequent)
-    known = {w: i for i, w in enumerate(sorted(frequent | lexicon | {w for w, n in rare.items() if n >= min_count}), _OTHER + 1)}
+    names: dict[str, int] = {}
+    split = [np.array([names.setdefault(w, len(names)) for w in _TOKEN.findall((t or "").lower())], np.int64) for t in texts]
+    lengths = np.array([len(text) for text in split], np.int64)
+    ids = np.concatenate([*split, np.zeros(0, np.int64)])
+    stems: dict[str, int] = {}
+    stem = np.array([stems.setdefault(_stem(w), len(stems)) for w in names], np.int64)
+    flags = np.repeat(np.array(toxic, bool), lengths)
+    bad_words, bad_stems = np.zeros(len(names), bool), np.zeros(len(stems), bool)
+    if flags.any() and not flags.all():
+        around = np.append(0, ids[:-1]), np.append(ids[1:], 0)
+        bad_words = telling_units(ids, *around, flags, len(names))
+        bad_stems = telling_units(stem[ids], *around, flags, len(stems))
     # A toxic word in a text labelled clean is taken as said there: clean.
-    tags = np.array([flag and (w in lexicon or _stem(w) in lexicon) for words, flag in zip(split, toxic) for w in words], bool)
-    words = np.array([known.get(w) or known.get(_stem(w), _OTHER) for text in split for w in text], np.int64)
+    tags = flags & (bad_words[ids] | bad_stems[stem[ids]])
+
+    own = (np.bincount(ids, minlength=len(names)) >= min_count) | bad_words
+    shared = (np.bincount(stem[~own], minlength=len(stems)) >= min_count) | bad_stems
+    known = {w: i for i, w in enumerate([w for w, keep in zip([*names, *stems], [*own, *shared]) if keep], _OTHER + 1)}
+    place = np.array([known.get(w) or known.get(_stem(w), _OTHER) for w in names], np.int64)
+    words = place[ids]
     hits, all_words = np.bincount(words, tags, len(known) + 1), np.bincount(words, minlength=len(known) + 1)
     rate = (tags.sum() + 0.5) / (len(tags) + 1000)
     weights = np.log((hits + rate) / (all_words - hits + 1 - rate)) - math.log(rate / (1 - rate))
@@ -156,7 +164,6 @@ def fit_spans(texts: list[str], toxic: list[bool], min_count: int = 5, width: in
     field = SpanField(known, weights, np.array([1 - rate, rate]), moves, np.array([0.0, 1.0, 0.0]))
     if tags.any():
         field.refine(words, tags, width, steps)
-        lengths = np.array([len(text) for text in split])
         evidence = _evidence(field.marginals(words, lengths), lengths)
         field.evidence = _fit_logistic(evidence, np.array(toxic, float)[lengths > 0])
     return field
@@ -208,7 +215,7 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 4000) -> SpanField:
+def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 2000) -> SpanField:
     """Fit a field on the driver from at most ``max_texts`` texts of each label.
 
     ``labels`` has doc_id and toxic. Texts are chosen by a hash of doc_id among the

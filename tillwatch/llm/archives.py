@@ -68,7 +68,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def _written(folder: str, package_bytes: int):
-    """Pages (page_id, url, html, refers_to) to packages in ``folder``; returns the packages' paths.
+    """Pages (page_id, url, html, refers_to) to packages in ``folder``; returns their paths and sizes.
 
     A package gets a name of its own on every attempt, so a task that runs again
     leaves at most an unlisted file.
@@ -82,7 +82,7 @@ def _written(folder: str, package_bytes: int):
                 while part := warc.read(1 << 20):
                     member.write(part)
             zipped.writestr(_INDEX, "\n".join(index))
-        return pd.DataFrame({"package": [name]})
+        return pd.DataFrame({"package": [name], "bytes": [warc.tell()]})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -179,21 +179,24 @@ def with_first_copies(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = 1 << 30) -> DataFrame:
-    """Write ``pages`` (page_id, url, html, refers_to) as packages in ``folder``; return their paths.
+    """Write ``pages`` (page_id, url, html, refers_to) as packages in ``folder``; return their paths and sizes.
 
     ``folder`` is a URI that all executors reach (file, hdfs, s3 or gs).
     """
     columns = pages.select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
-    return columns.mapInPandas(_written(folder, package_bytes), "package string").checkpoint()
+    return columns.mapInPandas(_written(folder, package_bytes), "package string, bytes bigint").checkpoint()
 
 
-def read_packages(packages: DataFrame, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
+def read_packages(packages: DataFrame, folder: str, range_bytes: int = 1 << 20) -> DataFrame:
     """Every record of ``packages``: page_id and refers_to (text), payload_bytes, payload_digest, record_type, url, html.
 
     Payloads are checked against their digest. A revisit has no html of its own.
     """
     ranges = packages.mapInPandas(_ranges(folder, range_bytes), "package string, start bigint, bytes bigint")
-    return ranges.repartition("package", "start").mapInPandas(
+    # The rows are small and what they stand for is not: the number of tasks follows the archives' size.
+    total = packages.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism, total // (16 * range_bytes))
+    return ranges.repartition(tasks, "package", "start").mapInPandas(
         _read(folder),
         "page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string, url string, html string",
     )
@@ -208,7 +211,6 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     empty result.
     """
     folder = work_folder(pages.sparkSession, "archives")
-    folder = folder if "://" in folder else folder.replace("file:", "") if folder.startswith("file:") else folder
     packages = write_packages(with_first_copies(pages.select("page_id", "url", "html")), folder)
     id_type = pages.schema["page_id"].dataType
     return read_packages(packages, folder).select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import archives, exact_dedup, language, mixing, neighbours, packing, simhash, token_counts, toxicity
+from tillwatch.llm import archives, exact_dedup, language, mixing, neighbours, packing, repeats, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_components(_table(spark, data_dir, "documents"))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    return repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
 def mixed_words_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix of all sources takes from each document, with its source's size and target."""
     return mixing.words_taken(_table(spark, data_dir, "documents"))

@@ -113,7 +113,8 @@ def identify_languages(
     chosen = usable.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
     chosen = chosen.join(F.broadcast(frequent), "lang").select("doc_id", F.col("lang").alias("_lang"))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
-    sample = sample[[bool(t and _LETTER.search(t)) for t in sample["text"]]].sort_values(["doc_id", "_lang"])
+    written = np.array([bool(t and _LETTER.search(t)) for t in sample["text"]], bool)
+    sample = sample[written].sort_values(["doc_id", "_lang"])
     model = fit_centroids(list(sample["text"]), list(sample["_lang"])) if len(sample) else None
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(_identified(model, max_distance), f"doc_id {id_type}, lang_pred string, score double")

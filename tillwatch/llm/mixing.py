@@ -133,7 +133,7 @@ def mix_sources(
     ).checkpoint()
     sizes = sized.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).checkpoint()
-    placed = running_start(sized.where("size > 0"), "source_key", "size", ["doc_id", "size", "row"], "_start")
+    placed = running_start(sized.where("size > 0"), "source_key", "size", ["doc_id", "text_hash"], "_start", tie=("row",))
     end = F.col("_start") + F.col("size")
     pieces = placed.withColumn(
         "block",

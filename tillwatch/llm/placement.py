@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_start(df: DataFrame, key: str, size: str | Column, order: list[str], name: str, slices: int = 512) -> DataFrame:
+def running_start(
+    df: DataFrame, key: str, size: str | Column, order: list[str], name: str, slices: int = 512, tie: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``name``: the sum of ``size`` over the rows before this one in its ``key`` group.
 
     ``key`` must not be NULL. Rows are dealt into ``slices`` hash slices of each
     group; slice totals are summed first, so a window never holds more than one
     slice of a group (or one row per slice). ``order`` sorts the rows within a
-    slice; rows equal in all of it are interchangeable.
+    slice; rows equal in all of it are interchangeable, and ``tie`` can keep the
+    order among them stable within a run.
     """
     rows = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)).cast("int"))
     rows = rows.withColumn("_size", size if isinstance(size, Column) else F.col(size))
@@ -26,7 +29,7 @@ def running_start(df: DataFrame, key: str, size: str | Column, order: list[str],
             F.coalesce(F.sum("_total").over(Window.partitionBy(key).orderBy("_slice").rowsBetween(*before)), F.lit(0)).alias("_base"),
         )
     )
-    inside = F.sum("_size").over(Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(*before))
+    inside = F.sum("_size").over(Window.partitionBy(key, "_slice").orderBy(*order, *tie).rowsBetween(*before))
     return (
         rows.withColumn("_inside", F.coalesce(inside, F.lit(0)))
         .join(bases, [key, "_slice"])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sorted_rows, spark_rows
 from tests.helpers import cashier, raw_tx, tp, tx
-from tillwatch.operators import graph, sampling, signals
+from tillwatch.config import Thresholds
+from tillwatch.operators import approx, graph, quality, sampling, signals
 from tillwatch.plans import jobs
 from tillwatch.sources import tables
 from tillwatch.sources.sinks import export_csv, read_csv_extract
@@ -257,7 +258,7 @@ def test_incremental_windows_union_equals_full_load_and_reruns_add_nothing(spark
     tables.incremental_append(raw, "transactions", path, cuts[1], after=cuts[0])
     for hi in cuts[2:]:
         tables.incremental_append(raw, "transactions", path, hi)
-    stored = tables.stored_rows(spark, path)
+    stored = tables.stored_rows(spark, "transactions", path)
     assert sorted_rows(spark_rows(stored)) == sorted_rows(spark_rows(jobs.typed_transactions(spark, sf01)))
 
 
@@ -295,7 +296,7 @@ def test_streaming_free_helpers_reject_bad_windows(spark):
     assert first.count() == 1
     second = tables.incremental_append(raw, "transactions", path, dt.datetime(2024, 1, 3))
     assert second.count() == 1
-    assert tables.stored_rows(spark, path).count() == 2
+    assert tables.stored_rows(spark, "transactions", path).count() == 2
 
 
 def test_post_fail_and_rolling_counts_small_case(spark):
@@ -323,3 +324,63 @@ def test_upsert_handles_a_correction_that_moves_the_sale_month(spark):
     fix = raw_tx(spark, [{"transaction_id": "T1", "transaction_date": "2024-02-01", "loaded_at": dt.datetime(2024, 2, 3)}])
     stored = {r.transaction_id: r.transaction_date for r in tables.upsert_latest(load_transactions(fix), path).collect()}
     assert stored == {"T1": dt.date(2024, 2, 1), "T2": dt.date(2024, 1, 15)}
+
+
+def test_a_long_chain_of_shops_is_one_component(spark):
+    edges = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(300)] + [("x", "y"), ("y", "y"), (None, "z")], "src string, dst string")
+    found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert found == {**{f"{i:03d}": "000" for i in range(301)}, "x": "x", "y": "x"}
+
+
+def test_upsert_moves_the_only_sale_of_a_month(spark):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/table"
+    first = {"transaction_id": "T1", "transaction_date": "2024-01-31", "loaded_at": dt.datetime(2024, 2, 1)}
+    moved = {"transaction_id": "T1", "transaction_date": "2024-02-01", "loaded_at": dt.datetime(2024, 2, 2)}
+    tables.upsert_latest(tx(spark, [first]), path)
+    for _ in range(2):
+        stored = tables.upsert_latest(tx(spark, [moved]), path).collect()
+        assert [(r.transaction_id, r.transaction_date) for r in stored] == [("T1", dt.date(2024, 2, 1))]
+    assert tables.upsert_latest(tx(spark, []), tempfile.mkdtemp(prefix="upsert-") + "/empty").collect() == []
+
+
+def test_a_window_without_commit_is_not_read(spark):
+    path = tempfile.mkdtemp(prefix="windows-") + "/table"
+    raw = raw_tx(spark, [{"transaction_id": f"T{d}", "loaded_at": dt.datetime(2024, 6, d)} for d in (1, 2, 3)])
+    assert tables.stored_rows(spark, "transactions", path).collect() == []
+    tables.incremental_append(raw, "transactions", path, dt.datetime(2024, 6, 1))
+    # Stands for a run that stopped between writing its window and committing it.
+    lost = tx(spark, [{"transaction_id": "T2", "loaded_at": dt.datetime(2024, 6, 2)}])
+    lost.write.parquet(f"{path}/{tables.WINDOW_COLUMN}={tables.to_micros(dt.datetime(2024, 6, 2))}")
+    tables.incremental_append(raw, "transactions", path, dt.datetime(2024, 6, 3))
+    assert sorted(r.transaction_id for r in tables.stored_rows(spark, "transactions", path).collect()) == ["T1", "T2", "T3"]
+
+
+def test_small_shops_are_counted_within_five_percent(spark):
+    cashiers = spark.range(2000).selectExpr("cast(id as string) store_number", "cast(1 + id % 19 as int) n")
+    sales = cashiers.selectExpr("store_number", "n", "explode(sequence(1, n)) u", "date'2024-01-01' transaction_date").selectExpr(
+        "store_number", "n", "concat(store_number, '-', u) user_id", "transaction_date"
+    )
+    found = approx.approx_distinct_cashiers_by_shop_month(sales)
+    assert found.join(cashiers, "store_number").where("cashiers != n").count() == 0
+
+
+def test_late_files_are_stored_once(spark):
+    path = tempfile.mkdtemp(prefix="append-") + "/table"
+    day = lambda d: tx(spark, [{"transaction_id": f"T{d}", "loaded_at": dt.datetime(2024, 6, d)}] * 2)
+    for batch, d in enumerate((9, 5, 9, 5)):
+        tables.append_new_rows(day(d), batch, path)
+    tables.append_new_rows(day(5), 1, path)
+    assert sorted(r.transaction_id for r in spark.read.parquet(path).collect()) == ["T5", "T9"]
+
+
+def test_profile_of_empty_tables_names_every_column(spark):
+    profile = quality.column_null_profile({"transactions": raw_tx(spark, [])}).collect()
+    assert len(profile) == 9 and {(r.rows, r.null_rows, r.distinct_values) for r in profile} == {(0, 0, 0)}
+
+
+def test_thresholds_change_the_flags(spark):
+    sales = tx(spark, cashier("U1", 2, 20) + cashier("U2", 18, 20))
+    low = {r.user_id: r.check_rate_flag for r in signals.training_flags(sales, tp(spark, []), persist=False).collect()}
+    cfg = Thresholds(check_min_tx=20)
+    few = {r.user_id: r.check_rate_flag for r in signals.training_flags(sales, tp(spark, []), cfg, persist=False).collect()}
+    assert low["U1"] != few["U1"] and len(set(few.values())) == 1

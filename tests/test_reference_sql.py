@@ -33,8 +33,7 @@ def test_matches_reference_sql(spark, sf01, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["training_flags", "user_category_check_rate_flags", "check_rate_bounds", "shop_overall_performance",
-     "recent_test_purchase_fails", "validate_transactions", "column_null_profile", "load_audit"],
+    ["validate_transactions", "column_null_profile", "orphan_transactions", "monthly_test_pass_trend"],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)

@@ -65,7 +65,8 @@ def test_fail_risk_model(
 
     Trained with logistic regression on visits dated before today -
     ``holdout_days`` (label 1 for a failed visit), joined to the features of
-    the visited pair; later visits stay unseen for evaluation.
+    the visited pair; later visits stay unseen for evaluation. Without any visit
+    to learn from, every risk is 0.5.
     """
     features = cashier_features(tx)
     cutoff = F.date_sub(F.col("today"), holdout_days)
@@ -78,7 +79,9 @@ def test_fail_risk_model(
         .join(F.broadcast(today), F.col("test_purchase_date") < cutoff)
         .select(*PAIR, (~F.col("test_purchase_pass")).cast("double").alias("label"))
     )
-    train = visits.join(features, PAIR, "inner")
+    train = visits.join(features, PAIR, "inner").persist()
+    if train.isEmpty():
+        return pairs.select(*PAIR, F.lit(0.5).alias("fail_risk"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
@@ -86,13 +89,16 @@ def test_fail_risk_model(
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     ).fit(train)
+    train.unpersist()
     scored = model.transform(pairs.select(*PAIR).join(features, PAIR, "left").na.fill(0.0, FEATURES))
     return scored.select(*PAIR, vector_to_array("probability")[1].alias("fail_risk"))
 
 
 def cashier_behaviour_clusters(tx: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Behaviour profile (cluster id) of each shop-cashier pair, with its features."""
-    features = cashier_features(tx)
+    features = cashier_features(tx).persist()
+    if features.isEmpty():
+        return features.select(*PAIR, F.lit(0).cast("bigint").alias("cluster"), *FEATURES[:5])
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),

@@ -187,6 +187,12 @@ def arrival_lateness_profile(tx: DataFrame) -> DataFrame:
     return late.select("days_late", "rows", (F.col("rows") / total).alias("share"))
 
 
+def _as_text(df: DataFrame, column: str) -> F.Column:
+    """A column's values as text, instants as microseconds: zone text repeats an hour when clocks go back."""
+    value = F.col(column)
+    return (F.unix_micros(value) if df.schema[column].dataType.typeName() == "timestamp" else value).cast("string")
+
+
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw column: table rows, NULL rows and exact distinct non-NULL values.
 
@@ -198,7 +204,7 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for table, df in tables.items():
         cols = RAW_COLUMNS[table]
         pairs = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+            *[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols]
         )
         per_value = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
         per_column = per_value.groupBy("column_name").agg(
@@ -206,7 +212,9 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("null_rows"),
             F.count("value").cast("bigint").alias("distinct_values"),
         )
-        parts.append(per_column.select(F.lit(table).alias("table_name"), "*"))
+        every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")  # also of an empty table
+        filled = every.join(per_column, "column_name", "left").na.fill(0)
+        parts.append(filled.select(F.lit(table).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

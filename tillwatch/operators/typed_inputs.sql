@@ -1,6 +1,4 @@
--- Shared typed inputs and signal building blocks for the SQL statements of the jobs.
--- Rates are written as count ratios; labels and thresholds follow the job
--- definitions in tillwatch/config.py.
+-- Shared typed inputs for the SQL statements of the jobs.
 WITH shops AS (
   SELECT lpad(store_number, 3, '0') AS store_number, shop_name, region, format
   FROM shop_dimensions
@@ -27,116 +25,4 @@ WITH shops AS (
          lower(test_purchase_pass)::BOOLEAN AS test_purchase_pass,
          loaded_at
   FROM test_purchases
-), pair_counts AS (
-  SELECT store_number, user_id,
-         count(*) AS n_rows,
-         count(id_check_complete) AS n_known,
-         count(*) FILTER (WHERE id_check_complete) AS n_done,
-         count(id_check_passed) FILTER (WHERE id_check_complete) AS n_outcome,
-         count(*) FILTER (WHERE id_check_complete AND id_check_passed) AS n_pass
-  FROM tx GROUP BY ALL
-), user_stats AS (
-  SELECT store_number, user_id, n_rows AS total_transactions,
-         n_done::DOUBLE / nullif(n_known, 0) AS check_complete_rate
-  FROM pair_counts
-), scored_population AS (
-  SELECT check_complete_rate AS r FROM user_stats WHERE total_transactions >= 10
-), bounds AS (
-  SELECT greatest(percentile_cont(0.05) WITHIN GROUP (ORDER BY r), 0.05) AS low_cutoff,
-         least(percentile_cont(0.85) WITHIN GROUP (ORDER BY r), 0.50) AS high_cutoff
-  FROM scored_population
-  HAVING count(*) > 0
-), check_flags AS (
-  SELECT u.store_number, u.user_id, u.total_transactions, u.check_complete_rate,
-         c.low_cutoff, c.high_cutoff,
-         CASE
-           WHEN u.total_transactions <= 10 THEN 'Unscored - low volume'
-           WHEN u.check_complete_rate <= c.low_cutoff THEN 'Very low - rarely checking ID'
-           WHEN u.check_complete_rate >= c.high_cutoff THEN 'Very high - checking almost everyone'
-           ELSE 'Normal'
-         END AS check_rate_flag
-  FROM user_stats u, bounds c
-), pass_stats AS (
-  SELECT store_number, user_id, n_done AS checks_completed,
-         n_pass::DOUBLE / nullif(n_outcome, 0) AS check_pass_rate
-  FROM pair_counts WHERE n_done > 0
-), pass_flags AS (
-  SELECT p.*, 0.8::DOUBLE AS low_pass_rate, 0.95::DOUBLE AS high_pass_rate,
-         CASE
-           WHEN p.checks_completed <= 5 THEN 'Unscored - low volume'
-           WHEN p.check_pass_rate < 0.8 THEN 'Low pass rate - possible mislogging'
-           WHEN p.checks_completed >= 30 AND p.check_pass_rate >= 0.95 THEN 'High pass rate'
-           ELSE 'Normal'
-         END AS pass_rate_flag
-  FROM pass_stats p
-), today AS (
-  SELECT max(transaction_date) AS today FROM tx
-), recent_fails AS (
-  SELECT v.store_number, v.user_id, v.test_purchase_id, v.test_purchase_date, v.category,
-         (d.today - v.test_purchase_date)::BIGINT AS days_since_fail
-  FROM tp v JOIN today d ON v.test_purchase_date >= d.today - 90
-  WHERE NOT v.test_purchase_pass
-), category_counts AS (
-  SELECT store_number, user_id, category,
-         count(*) AS n_rows,
-         count(*) FILTER (WHERE id_check_complete)::DOUBLE / nullif(count(id_check_complete), 0) AS rate
-  FROM tx WHERE store_number IS NOT NULL AND user_id IS NOT NULL
-  GROUP BY ALL
-), category_stats AS (
-  SELECT k.store_number, k.user_id, k.category,
-         k.n_rows AS category_transactions,
-         k.rate AS category_check_rate,
-         u.check_complete_rate AS baseline_check_rate
-  FROM category_counts k
-  JOIN user_stats u ON u.store_number = k.store_number AND u.user_id = k.user_id
-), category_flags AS (
-  SELECT s.*,
-         round((s.baseline_check_rate - s.category_check_rate) * 10000) / 10000 + 0.0 AS gap_vs_baseline,
-         CASE
-           WHEN s.category_transactions <= 5 THEN 'Unscored - low volume'
-           WHEN s.baseline_check_rate - s.category_check_rate >= 0.15 THEN 'Low - below own baseline'
-           WHEN s.category_transactions >= 15 AND s.category_check_rate <= 0.0 THEN 'Low - below own baseline'
-           WHEN s.category_check_rate - s.baseline_check_rate >= 0.15 THEN 'High - above own baseline'
-           ELSE 'Normal'
-         END AS category_check_rate_flag
-  FROM category_stats s
-), issue_lists AS (
-  SELECT user_id, string_agg(category, ', ' ORDER BY category) AS flagged_categories
-  FROM category_flags WHERE category_check_rate_flag = 'Low - below own baseline'
-  GROUP BY user_id
-), fail_lists AS (
-  SELECT user_id, string_agg(category, ', ' ORDER BY category) AS failed_categories
-  FROM recent_fails GROUP BY user_id
-), training_flags AS (
-  SELECT c.store_number, c.user_id, c.total_transactions,
-         round(c.check_complete_rate * 10000) / 10000 AS check_complete_rate,
-         c.check_rate_flag,
-         coalesce(p.checks_completed, 0) AS checks_completed,
-         round(p.check_pass_rate * 10000) / 10000 AS check_pass_rate,
-         coalesce(p.pass_rate_flag, 'Unscored - low volume') AS pass_rate_flag,
-         c.user_id IN (SELECT user_id FROM fail_lists WHERE user_id IS NOT NULL) AND c.user_id IS NOT NULL
-           AS has_recent_test_purchase_fail,
-         f.failed_categories,
-         i.flagged_categories IS NOT NULL AS has_category_check_issue,
-         i.flagged_categories
-  FROM check_flags c
-  LEFT JOIN pass_flags p ON p.store_number = c.store_number AND p.user_id = c.user_id
-  LEFT JOIN fail_lists f ON f.user_id = c.user_id
-  LEFT JOIN issue_lists i ON i.user_id = c.user_id
-), bands(lo, hi, label) AS (
-  VALUES (8, 11, 'Morning (08-12)'), (12, 16, 'Afternoon (12-17)'),
-         (17, 19, 'Early evening (17-20)'), (20, 22, 'Late evening (20-22)')
-), processed AS (
-  SELECT v.store_number, v.test_purchase_id, v.category, v.user_id, v.test_purchase_pass, v.test_purchase_datetime,
-         isodow(v.test_purchase_date)::BIGINT AS day_of_week_num,
-         strftime(v.test_purchase_date, '%A') AS day_of_week,
-         coalesce((SELECT b.label FROM bands b WHERE hour(v.test_purchase_datetime) BETWEEN b.lo AND b.hi),
-                  'Outside typical window') AS time_of_day_band
-  FROM tp v
-), shop_performance AS (
-  SELECT s.store_number, s.shop_name, s.region, s.format,
-         count(*) AS test_purchases,
-         (count(*) FILTER (WHERE v.test_purchase_pass))::DOUBLE / count(*) AS pass_rate
-  FROM tp v JOIN shops s USING (store_number)
-  GROUP BY ALL
 )

@@ -567,7 +567,7 @@ def _incremental(spark: SparkSession, raw: DataFrame, table: str, path: str | No
     path = path or work_folder(spark, f"incremental_{table}")
     for until in _arrival_bounds(raw, parts):
         tables.incremental_append(raw, table, path, until)
-    return tables.stored_rows(spark, path)
+    return tables.stored_rows(spark, table, path)
 
 
 def incremental_transactions_load(

@@ -92,7 +92,8 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = F
 
     Every field is read as text (no schema inference, which would strip the
     leading zeros of shop codes), an empty field is NULL, doubled quotes inside
-    a quoted field are one quote, and a malformed line fails the read. Set
+    a quoted field are one quote, and a malformed line fails the read, as does a
+    file of a folder whose header differs from the others'. Set
     ``multiline`` when quoted fields may hold line breaks; each file is then
     read by one task instead of being split.
     """
@@ -100,6 +101,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = F
         spark.read.options(
             header=True,
             inferSchema=False,
+            enforceSchema=False,
             escape='"',
             mode="FAILFAST",
             multiLine=multiline,

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +53,21 @@ def persist_table(df: DataFrame, path: str) -> DataFrame:
 
 def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
     """Materialize ``df`` in the shared folder and read it back, cutting its lineage."""
+    return temporary_table(df, name)[0]
+
+
+def temporary_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As ``checkpoint_table``, with the new folder's path for ``remove_folders`` once it is used up."""
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_folders(spark: SparkSession, written: list[str]) -> None:
+    """Remove folders that ``temporary_table`` wrote in this run."""
+    for path in written:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def plain_double_text(c: F.Column) -> F.Column:
@@ -102,7 +114,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as a headered CSV folder at ``path``, replacing it; return its row count."""
-    out = _csv_ready(df)
+    written = Observation()
+    out = _csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.repartition(1)
     (
@@ -116,8 +129,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .option("emptyValue", '""')
         .csv(path)
     )
-    # Quoted fields may hold line breaks, so records are parsed across lines.
-    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+    return written.get["rows"]
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.operators import approx, graph, history, ingest, models, quality, reports, sampling, shops, signals
+from tillwatch.operators import approx, graph, history, ingest, models, quality, reports, sampling, shops, signals, trends
 from tillwatch.plans import pipeline
 from tillwatch.sources import tables
-from tillwatch.sources.raw import read_raw_table
+from tillwatch.sources.raw import read_raw_table, table_path
 from tillwatch.sources.sinks import persist_table, work_folder
 
 
@@ -451,6 +451,30 @@ def approx_busiest_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_busiest_cashiers(typed_transactions(spark, data_dir))
 
 
+# ---------------------------------------------------------------- trends
+
+
+def shop_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its shop's name, region and format in force on the sale date."""
+    versions = spark.read.parquet(table_path(data_dir, "shop_history"))
+    return trends.shop_attribute_history(typed_transactions(spark, data_dir), versions)
+
+
+def cashier_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly check rate of each cashier per category, with its gap to the baseline and its change."""
+    return trends.cashier_category_trend(typed_transactions(spark, data_dir))
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each shop's monthly check figures moved after they were first reported."""
+    return trends.monthly_restatements(typed_transactions(spark, data_dir))
+
+
+def shop_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of days without any sale from a shop."""
+    return trends.shop_trading_gaps(typed_transactions(spark, data_dir))
+
+
 # ---------------------------------------------------------------- history
 
 

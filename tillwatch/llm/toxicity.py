@@ -215,7 +215,7 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 2000) -> SpanField:
+def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 1000) -> SpanField:
     """Fit a field on the driver from at most ``max_texts`` texts of each label.
 
     ``labels`` has doc_id and toxic. Texts are chosen by a hash of doc_id among the

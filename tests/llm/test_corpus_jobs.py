@@ -93,6 +93,7 @@ def test_trie_join_finds_every_close_pair():
 
 def test_repeated_passages(spark, odd_rows):
     rows = [r for r in odd_rows if r[0] is not None]
+    rows += [(90, "ab" * 300, "a"), (91, "b" + "ab" * 100 + "c" * 70, "a"), (92, rows[63][1][500:9000] + "!", "b")]
     seen, want = set(), {}
     for i, text in sorted({(i, t or "") for i, t, _ in rows}):
         data, gone = text.encode(), bytearray(len(text.encode()))
@@ -102,7 +103,7 @@ def test_repeated_passages(spark, odd_rows):
             seen.add(data[at : at + 20])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), kept)
-    found = repeats.without_repeats(documents(spark, rows), 20, range_bytes=4000).collect()
+    found = repeats.without_repeats(documents(spark, rows), 20, bucket_bytes=4000).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
     assert repeats.without_repeats(documents(spark, [])).count() == 0
 

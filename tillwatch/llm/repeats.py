@@ -55,7 +55,7 @@ def _unpacked(data: bytes, rows: int, types: dict[str, type]) -> dict[str, np.nd
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix of ``length`` bytes: the smallest hash of the shorter strings in it, and where that first occurs."""
-    short = max(1, length * 3 // 5)
+    short = max(1, length // 2)
     hashes, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < short:
         step = min(width, short - width)
@@ -183,7 +183,7 @@ def front_coded(suffixes: np.ndarray) -> tuple[bytes, bytes]:
 
 
 def _runs(buckets: int, length: int):
-    """Documents (doc, text_hash, text, marks) to front-coded sorted runs of their marked suffixes, cut into buckets."""
+    """Documents (doc_id, doc, text_hash, text, marks) to front-coded sorted runs of their marked suffixes, cut into buckets."""
 
     def sort(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         suffixes, bucket, *place = (np.concatenate(c) for c in zip(*held))
@@ -210,12 +210,12 @@ def _runs(buckets: int, length: int):
         held, count, seen = [], 0, set()
         for batch in batches:
             for row in range(batch.num_rows):
-                marks = [m for m in batch.column(3)[row].as_py() or [] if m["anchor"] is not None]
-                doc, text_hash = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+                marks = [m for m in batch.column(4)[row].as_py() or [] if m["anchor"] is not None]
+                doc, text_hash = batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
                 if not marks or (doc, text_hash) in seen:
                     continue
                 seen.add((doc, text_hash))  # rows that come twice are neighbours in the join's output or meet in the merge
-                data = np.frombuffer(batch.column(2)[row].as_py().encode(), np.uint8)
+                data = np.frombuffer(batch.column(3)[row].as_py().encode(), np.uint8)
                 start, more, ahead = (np.array([m[k] for m in marks]) for k in ("start", "more", "ahead"))
                 anchor = np.array([m["anchor"] for m in marks], np.int64).view(np.uint64)
                 which = np.repeat(np.arange(len(marks)), more + 1)
@@ -358,9 +358,9 @@ def without_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 16 <
         _segments(buckets, length), "bucket int, known boolean, n int, packed binary"
     )
     marks = by_document(segments.groupBy("bucket").applyInArrow(_marked, _MARK), "marks").checkpoint()
-    # Left joins on the same keys: both read one shuffle of the texts.
+    # Both uses of this join need the same columns, so that they share one shuffle of the texts.
     marked = texts.join(marks, ["doc", "text_hash"], "left").select("doc_id", "doc", "text_hash", "text", "marks")
-    runs = marked.select("doc", "text_hash", "text", "marks").mapInArrow(
+    runs = marked.mapInArrow(
         _runs(buckets, length), "bucket int, n int, places binary, shared binary, size int, tails binary"
     )
     edges = runs.groupBy("bucket").applyInArrow(_merged(length), "doc bigint, text bigint, start int, more int")

@@ -221,7 +221,7 @@ def _runs(buckets: int, length: int):
                 which = np.repeat(np.arange(len(marks)), more + 1)
                 offset = np.arange(len(which)) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
                 # Equal suffixes have their anchor at the same distance, which spreads frequent anchors.
-                spread = ((ahead[which] - offset) // 8).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                spread = ((ahead[which] - offset) // 16).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 bucket = (((anchor[which] ^ spread) >> np.uint64(7)) % np.uint64(buckets)).astype(np.int32)
                 at = start[which] + offset
                 for low in range(0, len(at), _RUN_SUFFIXES):

@@ -91,7 +91,7 @@ def test_trie_join_finds_every_close_pair():
     assert found == want
 
 
-def test_repeated_passages(spark, odd_rows):
+def test_repeated_passages(spark, odd_rows, monkeypatch):
     rows = [r for r in odd_rows if r[0] is not None]
     rows += [(90, "ab" * 300, "a"), (91, "b" + "ab" * 100 + "c" * 70, "a"), (92, rows[63][1][500:9000] + "!", "b")]
     seen, want = set(), {}
@@ -107,6 +107,18 @@ def test_repeated_passages(spark, odd_rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
     assert repeats.without_repeats(documents(spark, [])).count() == 0
 
+    # Rows that come twice lose no more than one would, also where a run ends inside of them.
+    monkeypatch.setattr(repeats, "_RUN_SUFFIXES", 7)
+    text = "one passage that two texts share"
+    marks = [{"start": 0, "more": 12, "ahead": 3, "anchor": 5}]
+    kind = repeats.pa.list_(repeats.pa.struct([(k, repeats.pa.int64() if k == "anchor" else repeats.pa.int32()) for k in marks[0]]))
+    twice = repeats.pa.RecordBatch.from_arrays(
+        [*(repeats.pa.array([v, v]) for v in (1, 1, 9)), repeats.pa.array([text] * 2), repeats.pa.array([marks] * 2, kind)],
+        names=["doc_id", "doc", "text_hash", "text", "marks"],
+    )
+    runs = repeats.pa.Table.from_batches(repeats._runs(1, 20)([twice]))
+    assert repeats._merged(20)(runs).num_rows == 0
+
 
 def test_packing_places_every_token_once(spark, odd_rows):
     from tokenizers import Tokenizer

@@ -188,6 +188,7 @@ def _runs(buckets: int, length: int):
     def sort(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         suffixes, bucket, *place = (np.concatenate(c) for c in zip(*held))
         order = np.lexsort(place[::-1])  # by place, so that the first of equal suffixes is the earliest
+        order = order[_changes(*(c[order] for c in place))]  # rows that come twice are one document
         by_text, again = sorted_suffixes(suffixes[order])
         order = order[by_text]
         split = np.lexsort((again, bucket[order]))
@@ -207,14 +208,13 @@ def _runs(buckets: int, length: int):
             yield pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count, seen = [], 0, set()
+        held, count = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 marks = [m for m in batch.column(4)[row].as_py() or [] if m["anchor"] is not None]
-                doc, text_hash = batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
-                if not marks or (doc, text_hash) in seen:
+                if not marks:
                     continue
-                seen.add((doc, text_hash))  # rows that come twice are neighbours in the join's output or meet in the merge
+                doc, text_hash = batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
                 data = np.frombuffer(batch.column(3)[row].as_py().encode(), np.uint8)
                 start, more, ahead = (np.array([m[k] for m in marks]) for k in ("start", "more", "ahead"))
                 anchor = np.array([m["anchor"] for m in marks], np.int64).view(np.uint64)
@@ -231,7 +231,7 @@ def _runs(buckets: int, length: int):
                     count += len(part)
                     if count >= _RUN_SUFFIXES:
                         yield from sort(held)
-                        held, count, seen = [], 0, set()
+                        held, count = [], 0
         if held:
             yield from sort(held)
 

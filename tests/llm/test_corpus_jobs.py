@@ -75,6 +75,21 @@ def test_simhash_components(spark, odd_rows):
     assert simhash.near_duplicate_components(documents(spark, [])).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, "Same", "a"), (2, "same", "a"), (2, "other words", "a"), (None, "SAME", "a"), (3, None, "b"), (3, None, "b"), (None, "alone", "b")]
+    kept = exact_dedup.without_duplicates(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(2, "same"), (2, "other words"), (3, None), (None, "alone")])
+    assert exact_dedup.without_duplicates(documents(spark, [])).count() == 0
+
+    # The second and third text have one id; only the one that repeats the first goes.
+    rows = [(1, long, "a"), (2, long.upper(), "a"), (2, "quite another text", "a"), (None, long, "b"), (None, "a text without id", "b")]
+    kept = simhash.one_per_component(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert sorted(r.text for r in kept.collect()) == sorted([long, "quite another text", "a text without id"])
+
+
 def test_trie_join_finds_every_close_pair():
     r = random.Random(5)
     values = {r.getrandbits(64) for _ in range(30)}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns; rows without doc_id are compared but never dropped."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of equal texts, with its columns: one with the largest doc_id.
+
+    A row is known by its doc_id and its text, so an id that two texts share never
+    takes both away. Of rows that repeat both, one stays. Rows without doc_id give
+    way to those with one.
+    """
+    sha = F.sha2(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), 256)
+    known_by = lambda text_sha256: F.concat_ws(":", text_sha256, F.col("doc_id").cast("string"))
+    dropped = duplicate_groups(docs).where(~F.col("kept")).select(known_by(F.col("text_sha256")).alias("_known_by"))
+    # The join has brought equal rows together, so the last step moves no text.
+    kept = docs.withColumn("_known_by", known_by(sha)).join(dropped, "_known_by", "left_anti")
+    return kept.dropDuplicates(["_known_by"]).select(*docs.columns)

@@ -30,7 +30,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of each document."""
-    return simhash.near_duplicate_components(_table(spark, data_dir, "documents"))
+    return simhash.near_duplicate_components(_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,9 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            columns = [batch.column(0), batch.column(1), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "fingerprint"])
 
     return run
 
@@ -168,7 +169,7 @@ def _placements(orders: list[np.ndarray], lead: int):
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per document: doc_id, fingerprint (16 hexadecimal digits) and component_id.
+    """Per document: doc_id, fingerprint (16 hexadecimal digits), component_id and text_hash (XXH64 of its text).
 
     ``component_id`` is the smallest doc_id that can be reached over links of at
     most ``max_bits`` differing bits. Texts of fewer words than a shingle are one
@@ -179,8 +180,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
     shared_folder(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     prints = (
-        docs.select("doc_id", "text")
-        .mapInArrow(_fingerprints(shingle_words), f"doc_id {id_type}, fingerprint bigint")
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        .mapInArrow(_fingerprints(shingle_words), f"doc_id {id_type}, text_hash bigint, fingerprint bigint")
         .checkpoint()
     )
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).checkpoint()
@@ -198,11 +199,18 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
     linked = groups.join(smallest, "component").select("fingerprint", "component_id")
     named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "_first").alias("component_id"))
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
 
 
 def one_per_component(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents of ``docs`` without near duplicates: the smallest doc_id of each component stays."""
+    """The documents of ``docs`` without near duplicates: the smallest doc_id of each component stays.
+
+    A row is known by its doc_id and its text, so an id that two texts share takes
+    away only the near duplicate. Rows without doc_id give way to those with one;
+    a component of such rows alone stays as it is.
+    """
     found = near_duplicate_components(docs, shingle_words, max_bits)
-    return docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    dropped = found.where(~smallest).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"\w+")
 _OTHER = 0
 _STEM = 4
+_TEXTS_AT_ONCE = 2000
 
 
 def _stem(word: str) -> str:
@@ -180,7 +181,7 @@ def _marginals(field: SpanField, texts: list[str]) -> tuple[np.ndarray, np.ndarr
 
 def _scored(field: SpanField):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f[at : at + _TEXTS_AT_ONCE] for f in frames for at in range(0, len(f), _TEXTS_AT_ONCE)):
             texts = [(t or "").lower() for t in frame["text"]]
             p, lengths = _marginals(field, texts)
             ends = np.cumsum(lengths)
@@ -195,7 +196,7 @@ def _scored(field: SpanField):
 
 def _passed(field: SpanField, text_column: int, below: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, _TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             texts = [(t or "").lower() for t in batch.column(text_column).to_pylist()]
             yield batch.filter(pa.array(field.scores(*_marginals(field, texts)) < below))
 

@@ -135,6 +135,14 @@ def test_repeated_passages(spark, odd_rows, monkeypatch):
     assert repeats._merged(20)(runs).num_rows == 0
 
 
+def test_long_texts_are_encoded_in_parts(monkeypatch, odd_rows):
+    texts = [t or "" for _, t, _ in odd_rows] + ["\n\n a  b\t" * 9, "x" * 500]
+    whole = list(packing.WordTokenizer(VOCABULARY).encode(texts))
+    assert len(whole) == len(texts)
+    monkeypatch.setattr(packing, "_GROUP_CHARS", 50)
+    assert list(packing.WordTokenizer(VOCABULARY).encode(texts)) == whole
+
+
 def test_packing_places_every_token_once(spark, odd_rows):
     from tokenizers import Tokenizer
 

@@ -15,7 +15,7 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,7 +28,8 @@ from tillwatch.llm.placement import running_start
 from tillwatch.sources.sinks import shared_folder
 
 SEPARATOR_ID = 1
-_MEMO_WORDS = 1_500_000
+_MEMO_WORDS = 700_000
+_GROUP_CHARS = 1 << 20
 _BREAKS = str.maketrans("\t\n\r", "   ")
 
 
@@ -38,6 +39,26 @@ def _word_and_mark(word: str) -> tuple[str, str]:
     return (plain.lower() if plain.isascii() else plain), mark
 
 
+def _groups(texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
+    """Groups of about a million characters: parts of texts, and whether each ends its text.
+
+    Texts are cut at white space only, so memory is bounded for texts of any length.
+    """
+    group, size = [], 0
+    for text in texts:
+        text, at = text.translate(_BREAKS), 0
+        while at >= 0:
+            end = text.find(" ", at + _GROUP_CHARS)
+            part = text[at:end] if end >= 0 else text[at:]
+            group.append((part, end < 0))
+            size, at = size + len(part), end
+            if size >= _GROUP_CHARS:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that never join words across white space.
 
@@ -53,8 +74,18 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        words = [t.translate(_BREAKS).split(" ") for t in texts]
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, in order."""
+        found = []
+        for group in _groups(texts):
+            for (_, last), ids in zip(group, self._encode_parts([part for part, _ in group])):
+                found.append(ids)
+                if last:
+                    yield b"".join(found)
+                    found = []
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        words = [p.split(" ") for p in parts]
         if len(self._known) > _MEMO_WORDS:
             self._known.clear()
         known = self._known
@@ -66,7 +97,7 @@ class WordTokenizer:
                 known[word] = array("I", found.ids).tobytes()
         for word, (plain, mark) in forms.items():
             known[word] = known[plain] + known[mark]
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+        return [b"".join(map(known.__getitem__, part)) for part in words]
 
 
 @lru_cache(maxsize=1)
@@ -81,10 +112,8 @@ def _pieces(tokenizer_file: str, capacity: int):
         tokenizer = _tokenizer(tokenizer_file)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for frame in frames:
-            texts = [t or "" for t in frame["text"]]
-            encoded = (ids for at in range(0, len(texts), 500) for ids in tokenizer.encode_batch(texts[at : at + 500]))
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], encoded):
+            for doc_id, ids in zip(frame["doc_id"], tokenizer.encode(t or "" for t in frame["text"])):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[start * 4 : (start + capacity) * 4]

@@ -64,8 +64,9 @@ def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None, month_en
     carry an ``as_of`` column. Sales are first reduced per month (and per day
     for the month a snapshot falls in), and only those counters are replicated
     to the snapshots they belong to. With ``month_ends`` the caller promises
-    that every snapshot is the last day of a month, and the daily counters are
-    not built at all.
+    that every snapshot is the last day of a month. Each key then has a running
+    total per active month, which stands until its next active month, so rows
+    grow with keys times months.
     """
     if snapshots is None:
         return tx.groupBy("store_number", "user_id", "category").agg(
@@ -81,9 +82,18 @@ def cashier_counters(tx: DataFrame, snapshots: DataFrame | None = None, month_en
     )
     snaps = F.broadcast(snapshots.select("as_of", F.last_day("as_of").alias("_snap_month_end")))
     # Snapshots are a handful of dates (bounded by the calendar span).
-    whole = monthly.join(snaps, F.col("_month_end") <= F.col("as_of")).select(*keys, "as_of", *_COUNTERS, "transaction_date")
     if month_ends:
-        return whole.groupBy("as_of", *keys).agg(*sum_counters(), F.max("transaction_date").alias("latest_date"))
+        by_month = Window.partitionBy(*keys).orderBy("_month_end")
+        running = monthly.select(
+            *keys,
+            "_month_end",
+            F.lead("_month_end").over(by_month).alias("_next"),
+            *[F.sum(c).over(by_month).alias(c) for c in _COUNTERS],
+            F.col("transaction_date").alias("latest_date"),
+        )
+        stands = (F.col("as_of") >= F.col("_month_end")) & (F.col("_next").isNull() | (F.col("as_of") < F.col("_next")))
+        return running.join(snaps, stands).select("as_of", *keys, *_COUNTERS, "latest_date")
+    whole = monthly.join(snaps, F.col("_month_end") <= F.col("as_of")).select(*keys, "as_of", *_COUNTERS, "transaction_date")
     daily = dated.groupBy(*keys, "transaction_date").agg(*check_counters())
     partial = daily.join(
         snaps,

@@ -251,6 +251,14 @@ def test_toxic_texts_are_found(spark):
     assert max(x.score for x in toxicity.score_toxicity(docs, none).collect()) < 0.7
 
 
+def test_every_labelled_text_counts(spark):
+    """A word that few of several thousand clean texts hold is learned from all of them."""
+    rows = [(i, "plain words here" + " seldom" * (i % 500 == 0), "a") for i in range(3000)]
+    labels = spark.createDataFrame([(i, 0) for i, _, _ in rows], "doc_id long, toxic int")
+    field = toxicity.learn_spans(documents(spark, rows), labels, F.lit(True))
+    assert "seldom" in field.words  # used 6 times in all, and a word needs 5 uses for a weight of its own
+
+
 def test_languages_are_told_apart(spark):
     r = random.Random(4)
     parts = {"aa": "the and ing ion er".split(), "bb": "der und ung ß ich".split(), "cc": "que les é eau oi".split()}

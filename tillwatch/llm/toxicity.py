@@ -8,25 +8,33 @@ per word and per transition; rare and unseen words have the weight of their stem
 being toxic. A document's score weighs its highest marginal and the number of
 toxic tokens expected in it, as fits the labels best; its spans are the runs of
 tokens at 0.5 or more.
+
+Spark counts the words and contexts of the labelled texts. Only those counts and
+the texts' word numbers reach the driver, which fits the weights on them.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.sources.sinks import remove_folders, temporary_table
+
 _TOKEN = re.compile(r"\w+")
 _OTHER = 0
 _STEM = 4
 _TEXTS_AT_ONCE = 2000
+_WINDOWS_AT_ONCE = 4096
 
 
 def _stem(word: str) -> str:
@@ -83,24 +91,30 @@ class SpanField:
     def refine(self, words: np.ndarray, tags: np.ndarray, width: int, steps: int, rate: float = 0.3) -> None:
         """Raise the likelihood of ``tags`` by gradient steps, on windows of ``width`` words."""
         n = len(words) // width * width
-        words, tags = words[:n], tags[:n].astype(float)
         if not n:
             return
-        lengths = np.full(n // width, width)
-        inner = np.flatnonzero(np.arange(n) % width != width - 1)
-        seen = np.array([[((1 - tags[inner + 1]) * (1 - tags[inner])).sum(), (tags[inner + 1] * (1 - tags[inner])).sum()],
-                         [((1 - tags[inner + 1]) * tags[inner]).sum(), (tags[inner + 1] * tags[inner]).sum()]])
-        used = np.bincount(words, minlength=len(self.weights)) + 1.0
+        used = np.bincount(words[:n], minlength=len(self.weights)) + 1.0
         for _ in range(steps):
-            p, ahead, behind, pull = self._passes(words, lengths)
-            pairs = np.empty((4, len(inner)))
-            later = pull[inner + 1] * behind[inner + 1]
-            pairs[0], pairs[1] = self.moves[0, 0], self.moves[0, 1] * later
-            pairs[2], pairs[3] = ahead[inner] * self.moves[1, 0], ahead[inner] * self.moves[1, 1] * later
-            expected = (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
-            self.weights += rate * np.clip((np.bincount(words, tags - p, len(self.weights)) - 0.01 * self.weights) / np.sqrt(used), -1, 1)
+            missing, seen, expected = np.zeros(len(self.weights)), np.zeros((2, 2)), np.zeros((2, 2))
+            for at in range(0, n, width * _WINDOWS_AT_ONCE):
+                part = slice(at, min(n, at + width * _WINDOWS_AT_ONCE))
+                for total, more in zip((missing, seen, expected), self._differences(words[part], tags[part].astype(float), width)):
+                    total += more
+            self.weights += rate * np.clip((missing - 0.01 * self.weights) / np.sqrt(used), -1, 1)
             self.moves *= np.exp(rate * np.clip((seen - expected) / np.sqrt(seen + 1), -1, 1))
 
+    def _differences(self, words: np.ndarray, tags: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By word, how much ``tags`` exceed the marginals; and the transitions seen and expected."""
+        inner = np.flatnonzero(np.arange(len(words)) % width != width - 1)
+        now, then = tags[inner], tags[inner + 1]
+        seen = np.array([[((1 - then) * (1 - now)).sum(), (then * (1 - now)).sum()], [((1 - then) * now).sum(), (then * now).sum()]])
+        p, ahead, behind, pull = self._passes(words, np.full(len(words) // width, width))
+        pairs = np.empty((4, len(inner)))
+        later = pull[inner + 1] * behind[inner + 1]
+        pairs[0], pairs[1] = self.moves[0, 0], self.moves[0, 1] * later
+        pairs[2], pairs[3] = ahead[inner] * self.moves[1, 0], ahead[inner] * self.moves[1, 1] * later
+        return np.bincount(words, tags - p, len(self.weights)), seen, (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
+
 
 def _evidence(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """What a document's score weighs, for each document that has words."""
@@ -120,44 +134,74 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25) -> np.ndarray:
     return w
 
 
-def telling_units(units: np.ndarray, before: np.ndarray, after: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` words or stems have contexts in toxic texts far more often than chance allows.
+def telling_units(k: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Which words (or stems) have contexts in toxic texts far more often than chance allows.
 
-    Arrays hold one entry per token: the unit, its neighbours, and whether the text is toxic.
+    ``k`` and ``total`` hold, for every word, its different contexts in toxic texts and in all.
     """
-    mix = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-    contexts = sum(x.astype(np.uint64) * m for x, m in zip((before, units, after), mix)) * np.uint64(2) + toxic
-    _, first = np.unique(contexts, return_index=True)
-    k, total = np.bincount(units[first], toxic[first], n), np.bincount(units[first], minlength=n)
-    share = np.clip(toxic[first].mean(), 1e-9, 1 - 1e-9)
+    share = np.clip(k.sum() / max(1, total.sum()), 1e-9, 1 - 1e-9)
     rate = k / np.maximum(total, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = k * np.log(rate / share) + np.where(total > k, (total - k) * np.log((1 - rate) / (1 - share)), 0)
-    return (rate > max(share, 0.8)) & (surprise > math.log(n) + 5)
-
-
-def fit_spans(texts: list[str], toxic: list[bool], min_count: int = 5, width: int = 64, steps: int = 20) -> SpanField:
-    """Fit the field on labelled texts; without a toxic word to learn, every token scores near 0."""
-    names: dict[str, int] = {}
-    split = [np.array([names.setdefault(w, len(names)) for w in _TOKEN.findall((t or "").lower())], np.int64) for t in texts]
-    lengths = np.array([len(text) for text in split], np.int64)
-    ids = np.concatenate([*split, np.zeros(0, np.int64)])
-    stems: dict[str, int] = {}
-    stem = np.array([stems.setdefault(_stem(w), len(stems)) for w in names], np.int64)
-    flags = np.repeat(np.array(toxic, bool), lengths)
-    bad_words, bad_stems = np.zeros(len(names), bool), np.zeros(len(stems), bool)
-    if flags.any() and not flags.all():
-        around = np.append(0, ids[:-1]), np.append(ids[1:], 0)
-        bad_words = telling_units(ids, *around, flags, len(names))
-        bad_stems = telling_units(stem[ids], *around, flags, len(stems))
-    # A toxic word in a text labelled clean is taken as said there: clean.
-    tags = flags & (bad_words[ids] | bad_stems[stem[ids]])
-
-    own = (np.bincount(ids, minlength=len(names)) >= min_count) | bad_words
-    shared = (np.bincount(stem[~own], minlength=len(stems)) >= min_count) | bad_stems
-    known = {w: i for i, w in enumerate([w for w, keep in zip([*names, *stems], [*own, *shared]) if keep], _OTHER + 1)}
-    place = np.array([known.get(w) or known.get(_stem(w), _OTHER) for w in names], np.int64)
-    words = place[ids]
+        surprise = np.where(k > 0, k * np.log(rate / share), 0) + np.where(total > k, (total - k) * np.log((1 - rate) / (1 - share)), 0)
+    return (rate > max(share, 0.8)) & (surprise > math.log(max(1, len(k))) + 5)
+
+
+def _spaced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [" ".join(_TOKEN.findall((t or "").lower())) for t in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.string())], ["doc_id", "toxic", "words"])
+
+
+def unit_counts(texts: DataFrame) -> DataFrame:
+    """Per word and per stem of ``texts`` (toxic, words): uses, contexts in toxic texts (k) and in all (total)."""
+    split = texts.select("toxic", F.split("words", " ").alias("word"))
+    split = split.select(
+        "toxic", "word", F.concat(F.array(F.lit("")), "word").alias("before"), F.slice("word", 2, F.size("word")).alias("after")
+    )
+    tokens = split.select("toxic", F.inline(F.arrays_zip("word", "before", "after"))).where("word != ''")
+    stem = F.concat(F.substring("word", 1, _STEM), F.lit("*"))
+    units = tokens.select("toxic", F.xxhash64("before", "after").alias("context"), F.explode(F.array("word", stem)).alias("unit"))
+    contexts = units.groupBy("unit", "context", "toxic").agg(F.count("*").alias("uses"))
+    return contexts.groupBy("unit").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("k"), F.count("*").alias("total"))
+
+
+def _vocabulary(counts: pa.Table, min_count: int) -> tuple[dict[str, int], set[str]]:
+    """Numbers of the words and stems that get a weight, and those that are toxic."""
+    counts = counts.sort_by("unit")
+    units = np.array(counts["unit"].to_pylist(), object)
+    uses, k, total = (counts[c].to_numpy() for c in ("uses", "k", "total"))
+    is_stem = np.array([u.endswith("*") for u in units], bool)
+    telling = np.zeros(len(units), bool)
+    for kind in (is_stem, ~is_stem):
+        telling[kind] = telling_units(k[kind], total[kind])
+    own = ~is_stem & ((uses >= min_count) | telling)
+    rare = Counter(map(_stem, units[~is_stem & ~own]))
+    shared = [u for u, bad in zip(units[is_stem], telling[is_stem]) if bad or rare[u] >= min_count]
+    return {u: i for i, u in enumerate([*units[own], *shared], _OTHER + 1)}, set(units[telling])
+
+
+def _numbered(known: dict[str, int], bad: set[str]):
+    """Each text's words as twice their number, plus 1 where they are labelled toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for toxic, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                # A toxic word in a text labelled clean is taken as said there: clean.
+                found.append([
+                    2 * (known.get(w) or known.get(_stem(w), _OTHER)) + (toxic and (w in bad or _stem(w) in bad)) for w in words.split()
+                ])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "toxic", "numbers"]
+            )
+
+    return run
+
+
+def fit_spans(
+    known: dict[str, int], words: np.ndarray, tags: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, width: int = 64, steps: int = 20
+) -> SpanField:
+    """Fit the field on labelled texts that lie end to end; without a toxic word, every token scores near 0."""
     hits, all_words = np.bincount(words, tags, len(known) + 1), np.bincount(words, minlength=len(known) + 1)
     rate = (tags.sum() + 0.5) / (len(tags) + 1000)
     weights = np.log((hits + rate) / (all_words - hits + 1 - rate)) - math.log(rate / (1 - rate))
@@ -165,8 +209,13 @@ def fit_spans(texts: list[str], toxic: list[bool], min_count: int = 5, width: in
     field = SpanField(known, weights, np.array([1 - rate, rate]), moves, np.array([0.0, 1.0, 0.0]))
     if tags.any():
         field.refine(words, tags, width, steps)
-        evidence = _evidence(field.marginals(words, lengths), lengths)
-        field.evidence = _fit_logistic(evidence, np.array(toxic, float)[lengths > 0])
+        ends = np.append(0, np.cumsum(lengths))
+        evidence = []
+        for at in range(0, len(lengths), _TEXTS_AT_ONCE):
+            own = lengths[at : at + _TEXTS_AT_ONCE]
+            if own.any():
+                evidence.append(_evidence(field.marginals(words[ends[at] : ends[at + len(own)]], own), own))
+        field.evidence = _fit_logistic(np.vstack(evidence), toxic[lengths > 0].astype(float))
     return field
 
 
@@ -216,17 +265,28 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 1000) -> SpanField:
-    """Fit a field on the driver from at most ``max_texts`` texts of each label.
+def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts: int = 4000, min_count: int = 5) -> SpanField:
+    """Fit a field on at most ``max_texts`` texts of each label.
 
     ``labels`` has doc_id and toxic. Texts are chosen by a hash of doc_id among the
-    rows of ``labels`` that meet ``may_learn``.
+    rows of ``labels`` that meet ``may_learn``. Words used less than ``min_count``
+    times share the weight of their stem. The driver holds one number per word of
+    the chosen texts, and the counts of their different words.
     """
-    usable = labels.where(may_learn & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    usable = labels.where(may_learn & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = [usable.where(F.col("toxic") == flag).orderBy(F.xxhash64("doc_id")).limit(max_texts) for flag in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas()
-    sample = sample.drop_duplicates("doc_id").sort_values("doc_id")
-    return fit_spans(list(sample["text"]), [bool(t) for t in sample["toxic"]])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    sample = sample.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts, folder = temporary_table(
+        sample.mapInArrow(_spaced_words, f"doc_id {id_type}, toxic int, words string"), "labelled-texts"
+    )
+    known, bad = _vocabulary(unit_counts(texts).toArrow(), min_count)
+    found = texts.mapInArrow(_numbered(known, bad), f"doc_id {id_type}, toxic int, numbers array<int>").toArrow().sort_by("doc_id")
+    remove_folders(docs.sparkSession, [folder])
+    lengths = pc.list_value_length(found["numbers"]).to_numpy().astype(np.int64)
+    numbers = pc.list_flatten(found["numbers"]).to_numpy()
+    return fit_spans(known, numbers >> 1, (numbers & 1).astype(bool), lengths, found["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, field: SpanField) -> DataFrame:

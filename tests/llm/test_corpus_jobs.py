@@ -273,3 +273,13 @@ def test_languages_are_told_apart(spark):
     assert {found[i].lang_pred for i in (300, 301, 303)} == {"und"} and found[302].lang_pred in parts
     assert all(0 <= x.score <= 1 for x in found.values())
     assert language.identify_languages(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_labelled_language_is_learned(spark):
+    r = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    parts = {f"l{i:02}": ["".join(r.choices(letters, k=4)) for _ in range(5)] for i in range(60)}
+    rows = [(i, " ".join(r.choices(parts[f"l{i % 60:02}"], k=30)), f"l{i % 60:02}") for i in range(360)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {x.doc_id: x.lang_pred for x in language.identify_languages(docs, F.col("doc_id") < 240).collect()}
+    assert all(found[i] == lang for i, _, lang in rows[240:])

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.sources.sinks import remove_folders, temporary_table
+
 REJECTED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _SIZES = (1, 2, 3)
@@ -59,25 +61,65 @@ def _normalised(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
-def fit_centroids(texts: list[str], languages: list[str], clusters: int = 3, rounds: int = 8) -> Centroids:
-    """Cluster the texts of each language by cosine and keep the cluster means."""
-    counts = ngram_counts(texts)
-    idf = (np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))) + 0.1).astype(np.float32)
-    vectors = _normalised(counts, idf)
-    names, centres = [], []
-    for language in sorted(set(languages)):
-        own = vectors[[i for i, name in enumerate(languages) if name == language]]
-        # Start from the text nearest to the mean, then from texts far from the centres so far.
-        centre = own[[int((own @ own.mean(0)).argmax())]]
-        while len(centre) < min(clusters, len(own)):
-            centre = np.vstack([centre, own[int((own @ centre.T).max(1).argmin())]])
-        for _ in range(rounds):
-            nearest = (own @ centre.T).argmax(1)
-            means = [own[nearest == i].mean(0) if (nearest == i).any() else centre[i] for i in range(len(centre))]
-            centre = np.array([m / max(np.linalg.norm(m), 1e-9) for m in means], np.float32)
-        names += [language] * len(centre)
-        centres.append(centre)
-    return Centroids(names, idf, np.vstack(centres).T)
+def fit_centroids(vectors: np.ndarray, clusters: int = 3, rounds: int = 8) -> np.ndarray:
+    """Cluster the vectors of one language by cosine; one row per cluster mean."""
+    # Start from the text nearest to the mean, then from texts far from the centres so far.
+    centre = vectors[[int((vectors @ vectors.mean(0)).argmax())]]
+    while len(centre) < min(clusters, len(vectors)):
+        centre = np.vstack([centre, vectors[int((vectors @ centre.T).max(1).argmin())]])
+    for _ in range(rounds):
+        nearest = (vectors @ centre.T).argmax(1)
+        means = [vectors[nearest == i].mean(0) if (nearest == i).any() else centre[i] for i in range(len(centre))]
+        centre = np.array([m / max(np.linalg.norm(m), 1e-9) for m in means], np.float32)
+    return centre
+
+
+def _texts_with(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts each n-gram bucket occurs; the place after the last bucket counts the texts."""
+    found = np.zeros(_BUCKETS + 1, np.int64)
+    for frame in frames:
+        for at in range(0, len(frame), 256):
+            texts = list(frame["text"].iloc[at : at + 256])
+            found += np.append((ngram_counts(texts) > 0).sum(0), len(texts))
+    yield pd.DataFrame({"bucket": np.flatnonzero(found), "texts": found[found > 0]})
+
+
+def _fitted(idf: np.ndarray):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        texts = list(frame.sort_values(["doc_id", "text"])["text"])
+        centres = fit_centroids(_normalised(ngram_counts(texts), idf))
+        return pd.DataFrame({"lang": frame["_lang"].iat[0], "centre": [c.astype("<f4").tobytes() for c in centres]})
+
+    return run
+
+
+def learn_languages(docs: DataFrame, may_learn: Column, texts_per_language: int = 400) -> Centroids | None:
+    """Centroids of every value of ``lang``, each fitted in a Spark task of its own; None without labelled texts.
+
+    At most ``texts_per_language`` texts are used of each, chosen by a hash of
+    doc_id among rows that meet ``may_learn`` and hold letters. The driver and
+    every Python worker hold the centroids, about 100 KB a language.
+    """
+    has_letters = F.col("text").rlike(r"\p{L}")
+    usable = docs.where(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & has_letters)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = usable.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
+    chosen = chosen.select("doc_id", F.col("lang").alias("_lang")).distinct()
+    sample, folder = temporary_table(
+        usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").where("lang = _lang").select("doc_id", "_lang", "text"),
+        "labelled-texts",
+    )
+    counts = sample.select("text").mapInPandas(_texts_with, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    texts_with = np.zeros(_BUCKETS + 1)
+    for row in counts.collect():
+        texts_with[row["bucket"]] = row["texts"]
+    idf = (np.log((1 + texts_with[-1]) / (1 + texts_with[:-1])) + 0.1).astype(np.float32)
+    found = sample.groupBy("_lang").applyInPandas(_fitted(idf), "lang string, centre binary").toArrow().to_pylist()
+    remove_folders(docs.sparkSession, [folder])
+    if not found:
+        return None
+    found.sort(key=lambda x: (x["lang"], x["centre"]))
+    return Centroids([x["lang"] for x in found], idf, np.array([np.frombuffer(x["centre"], "<f4") for x in found]).T)
 
 
 def _identified(model: Centroids | None, max_distance: float):
@@ -97,24 +139,15 @@ def _identified(model: Centroids | None, max_distance: float):
 
 
 def identify_languages(
-    docs: DataFrame, may_learn: Column, texts_per_language: int = 400, max_languages: int = 50, max_distance: float = 1.0
+    docs: DataFrame, may_learn: Column, texts_per_language: int = 400, max_distance: float = 1.0
 ) -> DataFrame:
     """Per document: doc_id, lang_pred and score (cosine with the nearest centroid, 0 to 1).
 
-    Centroids are fitted on the driver from at most ``texts_per_language`` texts
-    of each of the ``max_languages`` most frequent values of ``lang``, chosen by a
-    hash of doc_id among rows that meet ``may_learn``. Texts that are NULL or hold
-    no letters are 'und' with score 0, as are texts further than ``max_distance``
-    from every centroid (1.0: none). Without any labelled text all are 'und'.
+    Every value of ``lang`` is learned, from at most ``texts_per_language`` texts
+    among rows that meet ``may_learn``. Texts that are NULL or hold no letters are
+    'und' with score 0, as are texts further than ``max_distance`` from every
+    centroid (1.0: none). Without any labelled text all are 'und'.
     """
-    usable = docs.where(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
-    chosen = chosen.join(F.broadcast(frequent), "lang").select("doc_id", F.col("lang").alias("_lang"))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
-    written = np.array([bool(t and _LETTER.search(t)) for t in sample["text"]], bool)
-    sample = sample[written].sort_values(["doc_id", "_lang"])
-    model = fit_centroids(list(sample["text"]), list(sample["_lang"])) if len(sample) else None
+    model = learn_languages(docs, may_learn, texts_per_language)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(_identified(model, max_distance), f"doc_id {id_type}, lang_pred string, score double")

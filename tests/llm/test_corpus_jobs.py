@@ -165,6 +165,12 @@ def test_packing_places_every_token_once(spark, odd_rows):
     assert packing.pack_documents(documents(spark, []), VOCABULARY).count() == 0
 
 
+def test_packing_settles_shorter_pieces_too():
+    """Best fit alone needs a fourth sequence: it puts 9 and 7 together, where 9 + 6 + 5 and 7 + 6 + 5 fit."""
+    runs = packing.plan_bins({5: 2, 6: 2, 7: 1, 9: 1, 17: 1}, 20)
+    assert {bin for _, _, _, bin, _ in runs} == {0, 1, 2}
+
+
 def test_mix_meets_its_targets(spark, odd_rows):
     rows = mixing.words_taken(documents(spark, odd_rows), block_words=4).collect()
     assert sorted((r.doc_id or -1, r.size) for r in rows) == sorted((i or -1, len((t or "").split())) for i, t, _ in odd_rows)

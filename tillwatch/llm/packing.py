@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -123,6 +124,41 @@ def _pieces(tokenizer_file: str, capacity: int):
     return run
 
 
+def _best_bin(x: int, lengths: list[int], left: dict[int, int], capacity: int) -> list[int] | None:
+    """Lengths of a bin with a piece of ``x`` that some best packing must contain, if that can be told.
+
+    ``lengths`` are those with pieces left, ascending.
+    """
+    room = capacity - x
+
+    def longest(limit: int, *taken: int) -> int:
+        """The longest piece up to ``limit`` that is not in ``taken``; 0 if there is none."""
+        at = bisect_right(lengths, limit) - 1
+        while at >= 0 and left[lengths[at]] <= taken.count(lengths[at]):
+            at -= 1
+        return lengths[at] if at >= 0 else 0
+
+    y = longest(room, x)
+    if not y:
+        return [x]
+    if y == room:
+        return [x, y]
+    shortest = []
+    for n in lengths[:4]:
+        shortest += [n] * min(3, left[n] - (n == x))
+    if len(shortest) < 2 or sum(shortest[:2]) > room:
+        return [x, y]
+    if len(shortest) > 2 and sum(shortest[:3]) <= room:
+        return None
+    # At most two pieces fit beside x: look at each shorter one with the longest that fits beside it.
+    pairs = [(n, longest(room - n, x, n)) for n in lengths[: bisect_right(lengths, room // 2)] if left[n] > (n == x)]
+    pairs = [(n, other) for n, other in pairs if other >= n]
+    if max(map(sum, pairs)) <= y:
+        return [x, y]
+    z = longest(room - y, x, y)
+    return [x, y, z] if z and max(pairs)[0] <= z else None
+
+
 def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pack ``counts[length]`` pieces of each length into bins of ``capacity``.
 
@@ -140,30 +176,26 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
         used[length] += amount
         left[length] -= amount
 
-    # Dominance: take the longest piece x, and the longest y that fits beside it. A bin {x} is best if
-    # nothing fits; a bin {x, y} is best if y fills it or no two pieces fit beside x, as any other
-    # bin with x could exchange its other piece for y. What a fixed bin holds leaves the instance.
-    lengths = sorted(left)
-    while lengths:
-        x = lengths[-1]
-        room = capacity - x
-        left[x] -= 1
-        fitting = [n for n in lengths[: bisect_left(lengths, room + 1)] if left[n] > 0][-1:] if lengths[0] <= room else []
-        left[x] += 1
-        smallest = lengths[0]
-        pair = smallest + (smallest if left[smallest] > 1 else lengths[1] if len(lengths) > 1 else capacity)
-        if not fitting:
-            amount = left[x]
-            place(x, 1, bins, 0, amount)
-        elif fitting[0] == room or pair > room:
-            y = fitting[0]
-            amount = left[x] // 2 if x == y else min(left[x], left[y])
-            place(x, 1, bins, 0, amount)
-            place(y, 1, bins, x, amount)
-        else:
-            break
-        bins += amount
-        lengths = [n for n in lengths if left[n]]
+    # Dominance: for each length x, longest first, take the longest y that fits beside it, and the longest z
+    # beside both. A bin that holds x is best if no other bin with x could do more with its place:
+    # {x} if nothing fits; {x, y} if y fills it, or no two pieces fit beside x; where two fit but not three,
+    # {x, y} if y is as long as any two that fit, and {x, y, z} if no two that fit are both longer than z. Any
+    # other bin with x could exchange its other pieces for these. What a fixed bin holds leaves the
+    # instance, which may settle lengths that were open, so all are tried again until none can be settled.
+    lengths, settled = sorted(left), True
+    while settled:
+        settled = False
+        for x in reversed(lengths):
+            while left[x] and (found := _best_bin(x, lengths, left, capacity)):
+                pieces, settled = Counter(found), True
+                amount = min(left[n] // k for n, k in pieces.items())
+                offset = 0
+                for n, k in pieces.items():
+                    place(n, k, bins, offset, amount * k)
+                    offset += n * k
+                bins += amount
+                if any(not left[n] for n in pieces):
+                    lengths = [n for n in lengths if left[n]]
 
     # Best fit, longest first, on groups of bins with equal room: (room, first bin, number of bins).
     groups: list[tuple[int, int, int]] = []

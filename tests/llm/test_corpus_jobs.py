@@ -143,6 +143,14 @@ def test_long_texts_are_encoded_in_parts(monkeypatch, odd_rows):
     assert list(packing.WordTokenizer(VOCABULARY).encode(texts)) == whole
 
 
+def test_special_tokens_keep_their_case():
+    from tokenizers import Tokenizer
+
+    texts = ["a <|EndOfText|> b", "<|ENDOFTEXT|>", "<|endoftext|> It's DON'T Well-Known, (Yes) NO."]  # made up for the test
+    plain = [Tokenizer.from_file(VOCABULARY).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer(VOCABULARY).encode(texts)] == plain
+
+
 def test_packing_places_every_token_once(spark, odd_rows):
     from tokenizers import Tokenizer
 

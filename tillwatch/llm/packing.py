@@ -35,9 +35,12 @@ _BREAKS = str.maketrans("\t\n\r", "   ")
 
 
 def _word_and_mark(word: str) -> tuple[str, str]:
-    """A word in lower case (if ASCII, where case has one rule) and the mark after its letters, if any."""
+    """A word and the mark after its letters, if any; in lower case if it is of ASCII letters, where case has one rule.
+
+    Other words stay as written: special tokens such as <|endoftext|> are told apart by case.
+    """
     plain, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
-    return (plain.lower() if plain.isascii() else plain), mark
+    return (plain.lower() if plain.isascii() and plain.isalpha() else plain), mark
 
 
 def _groups(texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
@@ -65,8 +68,8 @@ class WordTokenizer:
 
     Each distinct word is encoded once and remembered, up to a fixed number of
     words; ids come as little-endian unsigned 32-bit bytes. The tokenizer must
-    ignore case and set off a full stop or comma from letters before it, so that
-    such forms of a known word need no encoding of their own.
+    ignore case in words of letters and set off a full stop or comma from letters
+    before it, so that such forms of a known word need no encoding of their own.
     """
 
     def __init__(self, path: str):

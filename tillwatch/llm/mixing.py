@@ -2,10 +2,10 @@
 
 Each source's documents are laid end to end and cut into blocks of
 ``block_words`` words. The mix is a sequence of slots, one block each, grouped
-into shards. All slots of the mix are shuffled once by a pseudorandom index
-permutation and dealt to the shards, so the source counts of a shard are a
-multinomial draw from the target weights, made without replacement: over the
-whole mix every source gets exactly its share. The k-th slot of a source holds
+into shards. One index permutation deals all slots of the mix to the shards. It
+spreads each source almost evenly, so a shard's source counts are close to the
+target weights and do not vary as random draws would; over the whole mix every
+source gets exactly its share. The k-th slot of a source holds
 the block at the k-th place of that source's own index permutation, which starts
 again once all its blocks are used.
 

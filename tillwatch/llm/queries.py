@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import archives, exact_dedup, language, mixing, neighbours, packing, repeats, simhash, token_counts, toxicity
+from tillwatch.llm import (
+    archives,
+    exact_dedup,
+    joined_packing,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +94,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all."""
     return neighbours.nearest_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 components with the most variance, scaled to a variance of one."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"), components=32)
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def joined_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1024 tokens without padding.
+
+    ``tokenizer_dir`` holds the vocabulary files; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return joined_packing.pack_joined(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))

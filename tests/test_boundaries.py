@@ -21,6 +21,7 @@ from tillwatch.config import (
 )
 from tillwatch.operators import quality, shops as shop_ops, signals
 from tillwatch.sources.tables import load_table
+from tillwatch.sources.versions import current_table
 
 # ---------------------------------------------------------------- loading
 
@@ -50,7 +51,8 @@ def test_malformed_value_fails_the_load_and_replaces_nothing(spark, bad):
     load_table(raw_tx(spark, [{}]), "transactions", path)
     with pytest.raises(ValueError):
         load_table(raw_tx(spark, [{}, bad]), "transactions", path)
-    assert spark.read.parquet(path).count() == 1
+    assert current_table(spark, path).count() == 1
+    assert len([f for f in os.listdir(path) if f.startswith("version-")]) == 1
 
 
 def test_orphans_include_null_codes(spark):

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.functions.columns import ratio
 from tillwatch.operators.signals import (
     PAIR,
     TRAINING_FLAG_COLUMNS,
+    signal_conditions,
     signals_tripped,
     training_flags,
     training_flags_at,
@@ -123,3 +125,32 @@ def flag_episodes(history: DataFrame) -> DataFrame:
         F.max("as_of").alias("last_month_end"),
         F.count(F.lit(1)).cast("bigint").alias("months"),
     ).drop("_run")
+
+
+SIGNALS = ("check_rate", "pass_rate", "recent_fail", "category_check")
+
+
+def training_signal_backtest(tx: DataFrame, tests: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Fail rates of test purchases by what the cashier's signals said at the month end before.
+
+    One row per signal, and 'any' of them, for visits whose cashier tripped it and for
+    the others. Visits without an outcome, or whose cashier had no flags yet in that shop, are
+    left out, so every signal has the same totals. Only month ends before a visit
+    are computed. The few sums by signal pattern are all that is shuffled after the join.
+    """
+    visits = tests.where(F.col("test_purchase_pass").isNotNull() & F.col("test_purchase_date").isNotNull())
+    visits = visits.groupBy(F.date_sub(F.trunc("test_purchase_date", "month"), 1).alias("as_of"), *PAIR).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(~F.col("test_purchase_pass")).alias("fails")
+    )
+    snapshots = month_end_snapshots(tx).join(visits.select("as_of").distinct(), "as_of", "left_semi")
+    flags = training_flags_at(tx, tests, snapshots, cfg, month_ends=True)
+    tripped = dict(zip(SIGNALS, signal_conditions()))
+    flags = flags.select("as_of", *PAIR, *[c.alias(s) for s, c in tripped.items()], (signals_tripped() > 0).alias("any"))
+    patterns = visits.join(flags, ["as_of", *PAIR]).groupBy(*SIGNALS, "any").agg(F.sum("visits").alias("visits"), F.sum("fails").alias("fails"))
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("tripped")) for s in (*SIGNALS, "any")]))
+    return (
+        patterns.select(each.alias("of"), "visits", "fails")
+        .groupBy("of.signal", "of.tripped")
+        .agg(F.sum("visits").cast("bigint").alias("test_purchases"), F.sum("fails").cast("bigint").alias("fails"))
+        .withColumn("fail_rate", ratio("fails", "test_purchases"))
+    )

@@ -154,12 +154,13 @@ def check_rate_bounds(
     )
 
 
-def _check_rate_flag(cfg: Thresholds) -> F.Column:
+def check_rate_flag(cfg: Thresholds, low_cutoff: F.Column, high_cutoff: F.Column) -> F.Column:
+    """Signal 1 label of a row with total_transactions and check_complete_rate."""
     rate = F.col("check_complete_rate")
     return (
         F.when(F.col("total_transactions") <= cfg.check_min_tx, UNSCORED)
-        .when(rate <= F.col("low_cutoff"), CHECK_RATE_LOW)
-        .when(rate >= F.col("high_cutoff"), CHECK_RATE_HIGH)
+        .when(rate <= low_cutoff, CHECK_RATE_LOW)
+        .when(rate >= high_cutoff, CHECK_RATE_HIGH)
         .otherwise(NORMAL)
     )
 
@@ -175,7 +176,7 @@ def flag_check_rates(
         *stats.columns,
         "low_cutoff",
         "high_cutoff",
-        _check_rate_flag(cfg).alias("check_rate_flag"),
+        check_rate_flag(cfg, F.col("low_cutoff"), F.col("high_cutoff")).alias("check_rate_flag"),
     )
 
 
@@ -217,7 +218,13 @@ def user_pass_rate_stats(tx: DataFrame) -> DataFrame:
     return _pass_stats_from_pairs(pairs)
 
 
-def _pass_rate_flag(cfg: Thresholds, checks: F.Column, rate: F.Column) -> F.Column:
+def matched_pair() -> F.Column:
+    """Whether Signal 2 applies to a pair: on equal shop and cashier, where NULL never matches, with any check."""
+    return F.col("store_number").isNotNull() & F.col("user_id").isNotNull() & (F.col("checks_completed") > 0)
+
+
+def pass_rate_flag(cfg: Thresholds, checks: F.Column, rate: F.Column) -> F.Column:
+    """Signal 2 label for a number of completed checks and their pass rate."""
     return (
         F.when(checks <= cfg.pass_min_checks, UNSCORED)
         .when(rate < F.lit(float(cfg.low_pass_rate)), PASS_RATE_LOW)
@@ -234,7 +241,7 @@ def flag_pass_rates(stats: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> D
         *stats.columns,
         F.lit(float(cfg.low_pass_rate)).alias("low_pass_rate"),
         F.lit(float(cfg.high_pass_rate)).alias("high_pass_rate"),
-        _pass_rate_flag(cfg, F.col("checks_completed"), F.col("check_pass_rate")).alias("pass_rate_flag"),
+        pass_rate_flag(cfg, F.col("checks_completed"), F.col("check_pass_rate")).alias("pass_rate_flag"),
     )
 
 
@@ -307,12 +314,13 @@ def user_category_check_rate_stats(tx: DataFrame) -> DataFrame:
     return category_stats_from_counters(counters)
 
 
-def flag_categories(stats: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def category_flag(cfg: Thresholds) -> F.Column:
+    """Signal 4 label of a row of category stats."""
     gap = F.col("baseline_check_rate") - F.col("category_check_rate")
     rate = F.col("category_check_rate")
     volume = F.col("category_transactions")
     threshold = F.lit(float(cfg.gap_threshold))
-    flag = (
+    return (
         F.when(volume <= cfg.category_min_tx, UNSCORED)
         .when(
             (gap >= threshold) | ((rate <= F.lit(float(cfg.absolute_floor))) & (volume >= cfg.absolute_min_tx)),
@@ -321,10 +329,14 @@ def flag_categories(stats: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> D
         .when((rate - F.col("baseline_check_rate")) >= threshold, CATEGORY_HIGH)
         .otherwise(NORMAL)
     )
+
+
+def flag_categories(stats: DataFrame, cfg: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    gap = F.col("baseline_check_rate") - F.col("category_check_rate")
     return stats.select(
         *stats.columns,
         round4(gap).alias("gap_vs_baseline"),
-        flag.alias("category_check_rate_flag"),
+        category_flag(cfg).alias("category_check_rate_flag"),
     )
 
 
@@ -462,10 +474,7 @@ def assemble_training_flags(tables: dict, cfg: Thresholds = DEFAULT_THRESHOLDS)
     """Signal 1 rows with Signals 2, 3 and 4 attached."""
     snap = tables["snap"]
     flags = tables["check_flags"]
-    # Signal 2 matches on equal shop and cashier; NULL never matches.
-    matched = (
-        F.col("store_number").isNotNull() & F.col("user_id").isNotNull() & (F.col("checks_completed") > 0)
-    )
+    matched = matched_pair()
     pass_rate = check_pass_rate()
     fail_lists = tables["fail_lists"].withColumn("_has_fail", F.lit(True))
     keys = [*snap, "user_id"]
@@ -481,7 +490,7 @@ def assemble_training_flags(tables: dict, cfg: Thresholds = DEFAULT_THRESHOLDS)
             "check_rate_flag",
             F.when(matched, F.col("checks_completed")).otherwise(F.lit(0)).cast("bigint").alias("checks_completed"),
             F.when(matched, round4(pass_rate)).alias("check_pass_rate"),
-            F.when(matched, _pass_rate_flag(cfg, F.col("checks_completed"), pass_rate))
+            F.when(matched, pass_rate_flag(cfg, F.col("checks_completed"), pass_rate))
             .otherwise(UNSCORED)
             .alias("pass_rate_flag"),
             F.coalesce(F.col("_has_fail"), F.lit(False)).alias("has_recent_test_purchase_fail"),

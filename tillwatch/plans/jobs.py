@@ -10,17 +10,33 @@ quarantine, extracts) write under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.operators import approx, graph, history, ingest, models, quality, reports, sampling, shops, signals, trends
+from tillwatch.operators import (
+    approx,
+    graph,
+    history,
+    ingest,
+    models,
+    quality,
+    reports,
+    sampling,
+    shop_history,
+    shops,
+    signals,
+    sweeps,
+    trends,
+)
 from tillwatch.plans import pipeline
 from tillwatch.sources import tables
 from tillwatch.sources.raw import read_raw_table, table_path
-from tillwatch.sources.sinks import persist_table, work_folder
+from tillwatch.sources.sinks import work_folder
+from tillwatch.sources.versions import current_table, replace_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -139,6 +155,15 @@ def training_flags_with_thresholds(
     return training_flags(spark, data_dir, cfg)
 
 
+def signal_threshold_sweep(spark: SparkSession, data_dir: str, **values: Sequence[float]) -> DataFrame:
+    """Training flag counts for every combination of threshold values, to choose the cut-offs.
+
+    ``values`` lists the values to try by threshold; without any, those of ``sweeps.DEFAULT_GRID``.
+    """
+    tx, tests = _facts(spark, data_dir)
+    return sweeps.signal_threshold_sweep(tx, tests, values or sweeps.DEFAULT_GRID)
+
+
 # ---------------------------------------------------------------- shops
 
 
@@ -218,7 +243,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transactions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine table of raw sales breaking a validity rule (written, then read back)."""
     bad = quality.validate_transactions(raw_transactions(spark, data_dir), typed_shops(spark, data_dir))
-    return persist_table(bad, quarantine_path or work_folder(spark, "quarantine_transactions"))
+    return replace_table(bad, quarantine_path or work_folder(spark, "quarantine_transactions"))
 
 
 def validate_test_purchases(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -226,7 +251,7 @@ def validate_test_purchases(spark: SparkSession, data_dir: str, quarantine_path:
     bad = quality.validate_test_purchases(
         raw_test_purchases(spark, data_dir), typed_shops(spark, data_dir), typed_transactions(spark, data_dir)
     )
-    return persist_table(bad, quarantine_path or work_folder(spark, "quarantine_test_purchases"))
+    return replace_table(bad, quarantine_path or work_folder(spark, "quarantine_test_purchases"))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,6 +553,12 @@ def monthly_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_flag_history(tx, tests)
 
 
+def training_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail rates of test purchases by what each signal said at the month end before the visit."""
+    tx, tests = _facts(spark, data_dir)
+    return history.training_signal_backtest(tx, tests)
+
+
 def flag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive month ends during which a pair carried any signal."""
     return history.flag_episodes(monthly_flag_history(spark, data_dir))
@@ -547,6 +578,21 @@ def load_shop_dimensions(spark: SparkSession, data_dir: str, path: str | None =
     return tables.load_table(raw, "shop_dimensions", path or work_folder(spark, "shop_dimensions"))
 
 
+def update_shop_history(
+    spark: SparkSession, data_dir: str, path: str | None = None, effective_date: dt.date | str = "2026-07-01"
+) -> DataFrame:
+    """Bring the dated shop history in step with the shop list, store it and return the stored rows.
+
+    The history at ``path`` is continued; if there is none yet, that of ``data_dir`` is.
+    """
+    path = path or work_folder(spark, "shop_history")
+    known = current_table(spark, path)
+    if known is None:
+        known = spark.read.parquet(table_path(data_dir, "shop_history"))
+    updated = shop_history.update_shop_history(known, typed_shops(spark, data_dir), _date_param(effective_date))
+    return replace_table(updated, path)
+
+
 def load_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Type the raw sales and replace the stored transactions table; return the stored rows."""
     raw = read_raw_table(spark, data_dir, "transactions", check_columns=True)

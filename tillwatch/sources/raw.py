@@ -9,6 +9,8 @@ Only the arrival time ``loaded_at`` is a timestamp.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +89,22 @@ def read_raw_table(spark: SparkSession, data_dir: str, table: str, check_columns
     return spark.read.schema(raw_schema(table)).parquet(path)
 
 
+def _read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, multiline: bool = True
+) -> DataFrame:
+    reader = spark.read.options(
+        header=True,
+        inferSchema=False,
+        enforceSchema=False,
+        escape='"',
+        mode="FAILFAST",
+        multiLine=multiline,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return (reader.schema(schema) if schema else reader).csv(path)
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """A raw table delivered as a headered CSV file or folder.
 
@@ -97,20 +115,40 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = F
     ``multiline`` when quoted fields may hold line breaks; each file is then
     read by one task instead of being split.
     """
-    df = (
-        spark.read.options(
-            header=True,
-            inferSchema=False,
-            enforceSchema=False,
-            escape='"',
-            mode="FAILFAST",
-            multiLine=multiline,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-        .csv(path)
-    )
-    return _project(df, table)
+    return _project(_read_csv(spark, path, multiline=multiline), table)
+
+
+def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file; none for an empty file."""
+    return tuple(spark.read.options(header=True, escape='"', multiLine=True).csv(path).columns)
+
+
+def read_csv_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A raw table delivered as headered CSV files whose columns may come in different orders.
+
+    ``path`` is a file, a folder or a pattern. Files with equal headers are read by one
+    scan, whose columns bind by name, and the scans are joined into one table. Every
+    field is text and survives unchanged, line breaks, quotes, outer spaces and leading
+    zeros included; an empty field is NULL. Empty files hold no rows. A file that
+    lacks a column raises ValueError, and a malformed line fails the read.
+
+    The first line of each file is read beforehand. As quoted fields may hold line
+    breaks, a file is read by one task, so large deliveries should come in many files.
+    """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:  # each waits for the first line of one file
+        headers = pool.map(lambda f: _csv_header(spark, f), files)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        groups.setdefault(header, []).append(file)
+    groups.pop((), None)
+    rows = spark.createDataFrame([], raw_schema(table))
+    for header, own in groups.items():
+        try:
+            rows = rows.unionByName(_project(_read_csv(spark, own, T.StructType([T.StructField(c, T.StringType()) for c in header])), table))
+        except ValueError as error:
+            raise ValueError(f"{error}: {own[0]}") from error
+    return rows
 
 
 def read_raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

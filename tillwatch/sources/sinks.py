@@ -1,6 +1,6 @@
-"""Writing typed tables and CSV extracts, and the shared work folder.
+"""Writing CSV extracts and temporary tables, and the shared work folder.
 
-Typed tables are Parquet folders replaced on every run. Extracts are
+Extracts are
 comma-separated folders of part files with a header line, written so that every
 value reads back unchanged: shop codes keep their zeros, text with commas or
 quotes is double-quoted, NULL is an empty field, timestamps are written as
@@ -45,12 +45,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_folder(spark), _OWN_FOLDER, app, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def persist_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing it; return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
     """Materialize ``df`` in the shared folder and read it back, cutting its lineage."""
     return temporary_table(df, name)[0]

@@ -135,22 +135,6 @@ def test_repeated_passages(spark, odd_rows, monkeypatch):
     assert repeats._merged(20)(runs).num_rows == 0
 
 
-def test_long_texts_are_encoded_in_parts(monkeypatch, odd_rows):
-    texts = [t or "" for _, t, _ in odd_rows] + ["\n\n a  b\t" * 9, "x" * 500]
-    whole = list(packing.WordTokenizer(VOCABULARY).encode(texts))
-    assert len(whole) == len(texts)
-    monkeypatch.setattr(packing, "_GROUP_CHARS", 50)
-    assert list(packing.WordTokenizer(VOCABULARY).encode(texts)) == whole
-
-
-def test_special_tokens_keep_their_case():
-    from tokenizers import Tokenizer
-
-    texts = ["a <|EndOfText|> b", "<|ENDOFTEXT|>", "<|endoftext|> It's DON'T Well-Known, (Yes) NO."]  # made up for the test
-    plain = [Tokenizer.from_file(VOCABULARY).encode(t, add_special_tokens=False).ids for t in texts]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer(VOCABULARY).encode(texts)] == plain
-
-
 def test_packing_places_every_token_once(spark, odd_rows):
     from tokenizers import Tokenizer
 
@@ -227,8 +211,9 @@ def test_nearest_neighbours_match_brute_force(spark):
 
 
 def test_section_tokens_add_up(spark, odd_rows):
-    encoding, _ = token_counts.load_encoding(RANKS)
+    encoder, _ = token_counts.load_encoder(RANKS)
     rows = [(i, (t or "").replace(" x", "\n\n\nx").replace("alpha", "a\r\n"), s) for i, t, s in odd_rows[:66] if i is not None]
+    rows.append((900, "a\n" + " " * 1_000_000 + "b\nc", "a"))
     for rule in token_counts.RULES:
         found = defaultdict(list)
         for r in token_counts.section_token_counts(documents(spark, rows), RANKS, rule).collect():
@@ -236,7 +221,7 @@ def test_section_tokens_add_up(spark, odd_rows):
         for i, text, _ in rows:
             own = sorted(found[i])
             assert [text[a:b] for _, a, b, _ in own] == [*(x + "\n" for x in text.split("\n")[:-1]), text.split("\n")[-1]]
-            assert sum(n for *_, n in own) == len(encoding.encode_ordinary(text))
+            assert sum(n for *_, n in own) == len(encoder.encode(text))
     first, last, starts = np.array([0, 2, 6]), np.array([1, 6, 7]), np.array([0, 4, 7])
     assert [list(token_counts.section_of_tokens(first, last, starts, r)) for r in token_counts.RULES] == [[0, 0, 1], [0, 1, 2], [0, 1, 1]]
     assert token_counts.section_token_counts(documents(spark, []), RANKS).count() == 0
@@ -280,11 +265,11 @@ def test_languages_are_told_apart(spark):
     for i in range(240):
         lang = r.choice(list(parts))
         rows.append((i, " ".join("".join(r.choices(parts[lang], k=3)) for _ in range(30)), lang))
-    rows += [(300, None, "aa"), (301, "12 -- ?", "aa"), (302, "世界", None), (303, "", None)]
+    rows += [(300, None, "aa"), (301, "12 -- ?", "aa"), (302, "世界", None), (303, "", None), (304, "½ ² Ⅷ ①", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {x.doc_id: x for x in language.identify_languages(docs, F.col("doc_id") % 2 == 0).collect()}
     assert sum(found[i].lang_pred != lang for i, _, lang in rows[1:240:2]) <= 2
-    assert {found[i].lang_pred for i in (300, 301, 303)} == {"und"} and found[302].lang_pred in parts
+    assert {found[i].lang_pred for i in (300, 301, 303, 304)} == {"und"} and found[302].lang_pred in parts
     assert all(0 <= x.score <= 1 for x in found.values())
     assert language.identify_languages(docs.limit(0), F.lit(True)).count() == 0
 

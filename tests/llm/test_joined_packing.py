@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.test_corpus_jobs import documents, odd_rows
-from tillwatch.llm.joined_packing import ByteLevelEncoder, pack_joined, sequence_ends
+from tillwatch.llm.joined_packing import pack_joined, sequence_ends
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -19,15 +19,6 @@ def _crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_ids_equal_the_tokenizers(odd_rows):
-    tokenizer, encoder = Tokenizer.from_file(VOCABULARY), ByteLevelEncoder(VOCABULARY)
-    texts = [t or "" for _, t, _ in odd_rows]
-    texts += ["a  b\n\n\tc ", "don't 12,5 ½ Ⅷ", "x<|endoftext|> y <|ENDOFTEXT|>", "日本語 🎉 é", "  x"]
-    texts += [" " * 1_000_000 + "x", "ab" * 100_000, "word " * 50_000]
-    for text in texts:
-        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def test_pieces_cover_documents_and_sequences(spark, odd_rows):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     ids = defaultdict(list)

@@ -16,8 +16,6 @@ powers of two, which need no padding.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,53 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.llm.encoders import ByteLevelEncoder
 from tillwatch.sources.sinks import checkpoint_table
 
 SEPARATOR_ID = 0
 _ROWS_AT_ONCE = 500
-# How byte-level vocabularies of this kind split text into words.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG = 50_000
-_LONG_RUN = re.compile(rf"\s{{{_LONG}}}|\S{{{_LONG}}}")
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in the vocabulary: itself if it prints, else the next free one from 256 on."""
-    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in prints]
-    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
-class ByteLevelEncoder:
-    """Token ids of texts, equal to those of the ``tokenizers`` file at ``path``.
-
-    The file's vocabulary is handed to ``tiktoken``, which takes about a sixth of
-    the time. Texts with tens of thousands of characters without a change between
-    white space and other characters stay with ``tokenizers``, which has no limit there.
-    """
-
-    def __init__(self, path: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
-        alphabet = _byte_alphabet()
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        ranks = {bytes(alphabet[c] for c in t): i for t, i in vocabulary.items() if t not in special}
-        self._fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.id_type = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(text) >= _LONG and _LONG_RUN.search(text):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._fast.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> ByteLevelEncoder:
     """One encoder for all tasks of a Python worker."""
-    return ByteLevelEncoder(path)
+    return ByteLevelEncoder.from_file(path)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +47,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encoded(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
         encoder, task, start = _encoder(path), TaskContext.get().partitionId(), 0
         for batch in _slices(batches):
             ids = [np.append(encoder.encode(t or ""), SEPARATOR_ID).astype(encoder.id_type) for t in batch["text"].to_pylist()]

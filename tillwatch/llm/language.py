@@ -9,19 +9,19 @@ wins; a text further away than ``max_distance`` from all of them is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.sinks import remove_folders, temporary_table
 
 REJECTED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SIZES = (1, 2, 3)
 _BUCKETS = 1 << 13
 _KEEP = np.array([c if chr(c).isalpha() or c >= 128 else 32 for c in range(256)], np.uint8)

@@ -11,117 +11,41 @@ go to these bins"), by which every task places its own pieces.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.encoders import WordEndEncoder
 from tillwatch.llm.placement import running_start
 from tillwatch.sources.sinks import shared_folder
 
 SEPARATOR_ID = 1
-_MEMO_WORDS = 700_000
-_GROUP_CHARS = 1 << 20
-_BREAKS = str.maketrans("\t\n\r", "   ")
-
-
-def _word_and_mark(word: str) -> tuple[str, str]:
-    """A word and the mark after its letters, if any; in lower case if it is of ASCII letters, where case has one rule.
-
-    Other words stay as written: special tokens such as <|endoftext|> are told apart by case.
-    """
-    plain, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
-    return (plain.lower() if plain.isascii() and plain.isalpha() else plain), mark
-
-
-def _groups(texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
-    """Groups of about a million characters: parts of texts, and whether each ends its text.
-
-    Texts are cut at white space only, so memory is bounded for texts of any length.
-    """
-    group, size = [], 0
-    for text in texts:
-        text, at = text.translate(_BREAKS), 0
-        while at >= 0:
-            end = text.find(" ", at + _GROUP_CHARS)
-            part = text[at:end] if end >= 0 else text[at:]
-            group.append((part, end < 0))
-            size, at = size + len(part), end
-            if size >= _GROUP_CHARS:
-                yield group
-                group, size = [], 0
-    if group:
-        yield group
-
-
-class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join words across white space.
-
-    Each distinct word is encoded once and remembered, up to a fixed number of
-    words; ids come as little-endian unsigned 32-bit bytes. The tokenizer must
-    ignore case in words of letters and set off a full stop or comma from letters
-    before it, so that such forms of a known word need no encoding of their own.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Ids of each text, in order."""
-        found = []
-        for group in _groups(texts):
-            for (_, last), ids in zip(group, self._encode_parts([part for part, _ in group])):
-                found.append(ids)
-                if last:
-                    yield b"".join(found)
-                    found = []
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        words = [p.split(" ") for p in parts]
-        if len(self._known) > _MEMO_WORDS:
-            self._known.clear()
-        known = self._known
-        forms = {w: _word_and_mark(w) for w in set(chain.from_iterable(words)).difference(known)}
-        new = list({part for form in forms.values() for part in form if part not in known})
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        for word, (plain, mark) in forms.items():
-            known[word] = known[plain] + known[mark]
-        return [b"".join(map(known.__getitem__, part)) for part in words]
+_ROWS_AT_ONCE = 500
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, with the words it knows."""
-    return WordTokenizer(path)
+def _encoder(path: str) -> WordEndEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEndEncoder(path)
 
 
 def _pieces(tokenizer_file: str, capacity: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
-        tokenizer = _tokenizer(tokenizer_file)
-        end = np.array([SEPARATOR_ID], "<u4").tobytes()
-        for frame in frames:
+        encoder = _encoder(tokenizer_file)
+        for frame in (f[at : at + _ROWS_AT_ONCE] for f in frames for at in range(0, len(f), _ROWS_AT_ONCE)):
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], tokenizer.encode(t or "" for t in frame["text"])):
-                ids += end
-                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                    part = ids[start * 4 : (start + capacity) * 4]
-                    rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part)))
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = np.append(encoder.encode(text or ""), SEPARATOR_ID).astype("<u4")
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start : start + capacity]
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return run
@@ -249,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -
     doc_id, piece, start, length, ids_crc32, sequence_id and offset. NULL and
     empty texts are a lone separator. Repeated rows are packed once each. An
     empty table gives an empty result. ``tokenizer_file`` must be readable on
-    every executor; its tokenizer must end words at white space.
+    every executor; its tokens must ignore case and mark where words end.
     """
     shared_folder(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -15,24 +15,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# How GPT-2 style byte-pair vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RULES = ("start", "end", "largest")
+from tillwatch.llm.encoders import ByteLevelEncoder
 
+RULES = ("start", "end", "largest")
 
-def load_encoding(rank_file: str):
-    """A tiktoken encoding from a file of base64 tokens and ranks, and the byte length of each token."""
-    import tiktoken
 
+def load_encoder(rank_file: str) -> tuple[ByteLevelEncoder, np.ndarray]:
+    """The encoder for a file of base64 tokens and ranks, and the byte length of each token."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return ByteLevelEncoder(ranks, {}), sizes
 
 
-def token_spans(text: str, ids: list[int], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_spans(text: str, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last character of each token. Tokens that share the bytes of a character share it."""
     data = np.frombuffer(text.encode(), np.uint8)
     ends = np.cumsum(sizes[ids])
@@ -65,7 +63,7 @@ def section_of_tokens(first: np.ndarray, last: np.ndarray, starts: np.ndarray, r
 
 def _counted(rank_file: str, rule: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, sizes = load_encoding(rank_file)
+        encoder, sizes = load_encoder(rank_file)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
@@ -73,9 +71,9 @@ def _counted(rank_file: str, rule: str):
                 lengths = np.array([len(line) for line in text.split("\n")]) + 1
                 lengths[-1] -= 1
                 ends = np.cumsum(lengths)
-                ids = encoding.encode_ordinary(text)
+                ids = encoder.encode(text)
                 tokens = np.zeros(len(ends), np.int64)
-                if ids:
+                if len(ids):
                     # A text that ends with a line break has an empty last section, which no character is in.
                     section = section_of_tokens(*token_spans(text, ids, sizes), ends - lengths, rule)
                     tokens = np.bincount(section, minlength=len(ends))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.memory import releasing
 from tillwatch.sources.sinks import shared_folder
 
 QUOTIENT_BITS = 12
@@ -100,10 +101,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     shared_folder(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint, text_sha256 string"
-    prints = texts.mapInArrow(_digests(False), columns).checkpoint()
+    prints = texts.mapInArrow(releasing(_digests(False)), columns).checkpoint()
     repeated = repeated_fingerprints(prints)
     # Copies meet as one row per partition before any text is moved for the comparison.
-    routed = texts.mapInArrow(_digests(True), f"{columns}, compared binary").join(repeated, "fingerprint", "left_semi")
+    routed = texts.mapInArrow(releasing(_digests(True)), f"{columns}, compared binary").join(repeated, "fingerprint", "left_semi")
     groups = (
         routed.groupBy("text_sha256", "compared")
         .agg(F.max("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.encoders import WordEndEncoder
+from tillwatch.llm.memory import releasing
 from tillwatch.llm.placement import running_start
 from tillwatch.sources.sinks import shared_folder
 
@@ -178,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -
     shared_folder(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    pieces = docs.select("doc_id", "text").mapInPandas(_pieces(tokenizer_file, capacity), columns).checkpoint()
+    pieces = docs.select("doc_id", "text").mapInPandas(releasing(_pieces(tokenizer_file, capacity)), columns).checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     order = ["doc_id", "piece", "ids_crc32"]
     ranked = running_start(pieces, "length", F.lit(1), order, "_rank", slices=128)

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.memory import releasing
 from tillwatch.operators.graph import connected_components
 from tillwatch.sources.sinks import shared_folder
 
@@ -181,7 +182,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     prints = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(_fingerprints(shingle_words), f"doc_id {id_type}, text_hash bigint, fingerprint bigint")
+        .mapInArrow(releasing(_fingerprints(shingle_words)), f"doc_id {id_type}, text_hash bigint, fingerprint bigint")
         .checkpoint()
     )
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).checkpoint()
@@ -192,7 +193,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
     links = (
         placed.repartition("order", "path")
         .sortWithinPartitions("order", "placed")
-        .mapInArrow(_links(lead, max_bits), "src bigint, dst bigint")
+        .mapInArrow(releasing(_links(lead, max_bits)), "src bigint, dst bigint")
     )
     groups = connected_components(links).join(distinct, F.col("node") == F.col("fingerprint"))
     smallest = groups.groupBy("component").agg(F.min("_first").alias("component_id"))

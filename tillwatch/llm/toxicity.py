@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.memory import releasing
 from tillwatch.sources.sinks import remove_folders, temporary_table
 
 _TOKEN = re.compile(r"\w+")
@@ -279,10 +280,10 @@ def learn_spans(docs: DataFrame, labels: DataFrame, may_learn: Column, max_texts
     sample = sample.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts, folder = temporary_table(
-        sample.mapInArrow(_spaced_words, f"doc_id {id_type}, toxic int, words string"), "labelled-texts"
+        sample.mapInArrow(releasing(_spaced_words), f"doc_id {id_type}, toxic int, words string"), "labelled-texts"
     )
     known, bad = _vocabulary(unit_counts(texts).toArrow(), min_count)
-    found = texts.mapInArrow(_numbered(known, bad), f"doc_id {id_type}, toxic int, numbers array<int>").toArrow().sort_by("doc_id")
+    found = texts.mapInArrow(releasing(_numbered(known, bad)), f"doc_id {id_type}, toxic int, numbers array<int>").toArrow().sort_by("doc_id")
     remove_folders(docs.sparkSession, [folder])
     lengths = pc.list_value_length(found["numbers"]).to_numpy().astype(np.int64)
     numbers = pc.list_flatten(found["numbers"]).to_numpy()
@@ -298,11 +299,11 @@ def score_toxicity(docs: DataFrame, field: SpanField) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        _scored(field), f"doc_id {id_type}, score double, spans array<struct<start: int, end: int>>"
+        releasing(_scored(field)), f"doc_id {id_type}, score double, spans array<struct<start: int, end: int>>"
     )
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, may_learn: Column, below: float) -> DataFrame:
     """The rows of ``docs`` that score less than ``below``, with all their columns."""
     field = learn_spans(docs, labels, may_learn)
-    return docs.mapInArrow(_passed(field, docs.columns.index("text"), below), docs.schema)
+    return docs.mapInArrow(releasing(_passed(field, docs.columns.index("text"), below)), docs.schema)

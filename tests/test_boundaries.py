@@ -19,8 +19,8 @@ from tillwatch.config import (
     PASS_RATE_LOW,
     UNSCORED,
 )
-from tillwatch.operators import quality, shops as shop_ops, signals
-from tillwatch.sources.tables import load_table
+from tillwatch.operators import approx, quality, shops as shop_ops, signals
+from tillwatch.sources.tables import latest_versions, load_table
 from tillwatch.sources.versions import current_table
 
 # ---------------------------------------------------------------- loading
@@ -295,3 +295,21 @@ def test_load_rejects_a_delivery_missing_a_column(spark):
     raw_tx(spark, [{}]).drop("id_check_passed").write.parquet(os.path.join(folder, "transactions.parquet"))
     with pytest.raises(ValueError):
         jobs.load_transactions(spark, folder, os.path.join(folder, "typed"))
+
+
+def test_latest_version_of_tied_rows(spark):
+    """Rows of one id that arrived together: the greater value in the first differing column stays."""
+    versions = [
+        {"user_id": "U2", "id_check_complete": None}, {"user_id": "U2", "id_check_complete": "false"},
+        {"user_id": "U10", "id_check_complete": "true"}, {"user_id": None, "id_check_complete": "true"},
+        {"user_id": "U9", "loaded_at": dt.datetime(2024, 6, 1)},
+    ]
+    sales = tx(spark, [{"transaction_id": "T1", **v} for v in versions] + [{"transaction_id": None}])
+    (row,) = latest_versions(sales).collect()
+    assert (row.user_id, row.id_check_complete) == ("U2", False)
+
+
+def test_approximate_bounds_without_known_rates(spark):
+    unknown = signals.user_check_rate_stats(tx(spark, cashier("U1", 0, 12, outcome=None)))
+    assert tuple(approx.approx_check_rate_bounds(unknown).first()) == (0.05, 0.5)
+    assert approx.approx_check_rate_bounds(unknown.limit(0)).count() == 0

@@ -36,7 +36,7 @@ def word_count(text: Column) -> Column:
 def permuted(index: Column, n: Column, seed: Column) -> Column:
     """Place of ``index`` in a pseudorandom permutation of 0..n-1 chosen by ``seed``."""
     strides = F.array(*[F.lit(p).cast("bigint") for p in _STRIDES])
-    usable = F.filter(strides, lambda p: p % n != 0)
+    usable = F.filter(strides, lambda p: (n == 1) | (p % n != 0))
     stride = F.element_at(usable, (F.pmod(seed, F.size(usable)) + 1).cast("int"))
     return F.pmod(index * stride + F.pmod(F.xxhash64(seed), n), n)
 

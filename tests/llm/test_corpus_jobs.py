@@ -180,6 +180,33 @@ def test_mix_meets_its_targets(spark, odd_rows):
     assert mixing.words_taken(documents(spark, [])).count() == 0
 
 
+def test_mix_draws_source_counts_for_each_shard(spark):
+    sizes = {"a": 9000, "b": 3000, "c": 600, None: 5000}
+    rows = [(i, "w " * 100, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 100))]
+    docs = documents(spark, rows)
+    # Targets by weight 1, 2, 3, 1, level by level: what a source can't give is shared by the others.
+    left, open_sources, targets = sum(sizes.values()), dict(zip(sizes, (1, 2, 3, 1))), {}
+    while open_sources:
+        share = {s: left * w / sum(open_sources.values()) for s, w in open_sources.items()}
+        full = {s: 3 * sizes[s] for s in share if share[s] > 3 * sizes[s]} or share
+        targets |= full
+        left -= sum(full.values())
+        open_sources = {s: w for s, w in open_sources.items() if s not in full}
+    table, mix = mixing.mix_sources(docs, block_words=5, shard_slots=50)
+    found = {(r.source, r.source_size): r.target for r in table.collect()}
+    assert found == {(s, sizes[s]): pytest.approx(targets[s]) for s in sizes}
+
+    slots = {(r.shard, r.slot): r.source for r in mix.join(table.select("row", "source"), "row").collect()}
+    shards = {shard for shard, _ in slots}
+    assert len(shards) == -(-len(slots) // 50)
+    assert all(sorted(slot for s, slot in slots if s == shard) == list(range(sum(s == shard for s, _ in slots))) for shard in list(shards)[:5])
+    counts = Counter((shard, source) for (shard, _), source in slots.items())
+    for source in sizes:
+        own = np.array([counts[shard, source] for shard in shards])
+        # Draws vary by about their mean; an even spread would hardly vary at all.
+        assert 0.4 < own.var() / own.mean() < 1.8
+
+
 def test_archives_return_what_was_written(spark):
     page = "<p>" + "é" * 60 + "</p>"
     rows = [(1, "http://a", page), (2, None, page), (3, "http://b c", "short"), (4, "x", "short"), (5, "y", None), (6, "z", page + "\r\n\r\n")]

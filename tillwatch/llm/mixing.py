@@ -1,13 +1,11 @@
 """Mix the sources of a corpus to target weights, in blocks of words.
 
 Each source's documents are laid end to end and cut into blocks of
-``block_words`` words. The mix is a sequence of slots, one block each, grouped
-into shards. One index permutation deals all slots of the mix to the shards. It
-spreads each source almost evenly, so a shard's source counts are close to the
-target weights and do not vary as random draws would; over the whole mix every
-source gets exactly its share. The k-th slot of a source holds
-the block at the k-th place of that source's own index permutation, which starts
-again once all its blocks are used.
+``block_words`` words. The mix consists of slots, one block each, grouped into
+shards. Every slot draws its shard by a seeded hash, so the source counts of a shard
+are a multinomial draw with the target weights, while over the whole mix every source
+gets exactly its share. The k-th slot of a source holds the block at the k-th place of
+that source's own index permutation, which starts again once all its blocks are used.
 
 Everything is DataFrame operations. A hot source is one row in the plan and many
 slots and blocks afterwards; none of its steps gathers a source in one task.
@@ -65,7 +63,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: in
 
 
 def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
-    """One row per slot of the mix: shard, slot, source_key, pass, block and words to take."""
+    """One row per slot of the mix: shard, slot, source_key, pass, block and words to take.
+
+    Shards hold ``shard_slots`` slots on average.
+    """
     size, words = F.col("source_size"), F.round("target").cast("bigint")
     plan = (
         targets.where((size > 0) & (words > 0))
@@ -74,21 +75,22 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
         .withColumn("_rest", words % size)
         .withColumn("_slots", F.col("_passes") * F.col("_blocks") + F.ceil(F.col("_rest") / block_words).cast("bigint"))
     )
-    by_source = Window.orderBy(F.col("source").asc_nulls_last())
-    plan = plan.withColumn("_all", F.sum("_slots").over(Window.partitionBy())).withColumn(
-        "_first", F.sum("_slots").over(by_source) - F.col("_slots")
-    )
+    plan = plan.withColumn("_shards", F.ceil(F.sum("_slots").over(Window.partitionBy()) / shard_slots))
     step = 4096  # a source's slots are laid out in runs, so that no array grows with the source
+    # A few rows become very many: with a given number of partitions, Spark doesn't merge them into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = plan.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / step)))).repartition(
-        "source_key", "_run"
+        tasks, "source_key", "_run"
     )
     first = F.col("_run") * step
     slots = runs.withColumn("_k", F.explode(F.sequence(first, F.least(first + step, F.col("_slots")) - 1)))
     turn, place = F.floor(F.col("_k") / F.col("_blocks")).cast("bigint"), F.col("_k") % F.col("_blocks")
-    position = permuted(F.col("_first") + F.col("_k"), F.col("_all"), F.lit(seed))
+    draw = F.xxhash64(F.lit(seed), "source_key", "_k")
+    slots = slots.withColumn("shard", F.pmod(draw, "_shards")).withColumn("_draw", draw)
+    in_shard = Window.partitionBy("shard").orderBy("_draw", "source_key", "_k")  # about shard_slots rows
     return slots.select(
-        F.floor(position / shard_slots).cast("bigint").alias("shard"),
-        (position % shard_slots).alias("slot"),
+        "shard",
+        (F.row_number().over(in_shard) - 1).cast("bigint").alias("slot"),
         "source_key",
         turn.alias("pass"),
         permuted(place, F.col("_blocks"), F.xxhash64(F.lit(seed), "source_key")).alias("block"),

@@ -226,7 +226,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(vectors)]
     rows += [(300, None, 0), (320, [0.0] * 8, 0), (340, [1.0, None] * 4, 0), (360, [float("nan")] * 8, 0), (380, [1.0], 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
-    found = neighbours.nearest_by_inner_product(table, F.col("vec_id") % 20 == 0, k=5).collect()
+    found = neighbours.nearest_by_inner_product(table, F.col("vec_id") % 20 == 0, k=5, recall=1.0).collect()
     scores = vectors.astype(float) @ vectors.astype(float).T
     for query in range(0, 300, 20):
         best = sorted((i for i in range(300) if i != query), key=lambda i: (-round(scores[query, i], 9), i))[:5]
@@ -237,6 +237,31 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert neighbours.nearest_by_inner_product(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_clustered_neighbours_are_found_in_few_leaves(spark):
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=(60, 1, 16)) + 0.15 * rng.normal(size=(60, 100, 16))).reshape(-1, 16)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    # A repeated row counts once; of two vectors with one id, the greater does.
+    rows += [rows[0], rows[7], (3, [-9.0] + [0.0] * 15)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_by_inner_product(table, F.col("vec_id") % 20 == 0, k=10, leaf_rows=50).collect():
+        found[r.query_id].append(r.vec_id)
+    hits = 0
+    for query in range(0, 6000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -9
+        assert len(found[query]) == len(set(found[query])) == 10
+        hits += len(set(found[query]) & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * 3000
+
+    forest = neighbours.grow_forest(np.column_stack([vectors, np.zeros(6000)]), 4, 50)
+    nodes = table.limit(6000).select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
+    visits = neighbours.visits_for_recall(forest, 1.0, nodes, nodes.where("node % 20 = 0"), 10, 0.95)
+    assert visits < (forest.leaf >= 0).sum() / 5
+
+
 def test_section_tokens_add_up(spark, odd_rows):
     encoder, _ = token_counts.load_encoder(RANKS)
     rows = [(i, (t or "").replace(" x", "\n\n\nx").replace("alpha", "a\r\n"), s) for i, t, s in odd_rows[:66] if i is not None]

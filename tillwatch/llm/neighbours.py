@@ -5,7 +5,8 @@ of their projections on a random direction. Every vector is then sent to its lea
 in every tree. A query walks all trees through one priority queue, which always
 opens the node whose boundaries are nearest to the query, until it has visited a
 given number of leaves; the vectors in these leaves are ranked by exact inner
-product.
+product. That number is the least with which a bounded set of queries, compared with
+all vectors, finds the wanted share of its true neighbours.
 
 Equal vectors are indexed once, with as many of their ids as a result can hold,
 so a vector shared by a third of the rows costs no more than any other.
@@ -14,11 +15,13 @@ so a vector shared by a third of the rows costs no more than any other.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +50,12 @@ class Forest:
             out[:, tree] = self.leaf[node]
         return out
 
-    def nearest_leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves that the shared priority queue reaches."""
+    def nearest_leaves(self, query: np.ndarray, count: int | None = None) -> list[int]:
+        """The first ``count`` leaves that the shared priority queue reaches, or all in this order."""
         margins = self.directions @ query - self.cuts
         queue = [(0.0, root) for root in self.roots]
         found: list[int] = []
-        while queue and len(found) < count:
+        while queue and (count is None or len(found) < count):
             distance, node = heapq.heappop(queue)
             while self.leaf[node] < 0:
                 side = int(margins[node] > 0)
@@ -101,6 +104,15 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
     return np.stack(frame["vector"].to_numpy()).astype(np.float64)
 
 
+def _collected(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and vectors of a bounded number of rows."""
+    table = df.select("node", "vector").toArrow()
+    if not table.num_rows:
+        return np.empty(0, np.int64), np.empty((0, 0))
+    vectors = pa.concat_arrays([c.flatten() for c in table["vector"].chunks])
+    return table["node"].to_numpy(), vectors.to_numpy().astype(np.float64).reshape(table.num_rows, -1)
+
+
 def _lifted(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
     """Vectors with one more component, so that the largest inner product is the smallest angle."""
     extra = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
@@ -149,14 +161,61 @@ def _ranked(k: int):
     return run
 
 
+def _task_best(asked: np.ndarray, queries: np.ndarray, k: int):
+    """Best ``k`` other vectors of a task for each of a few queries."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes, scores = np.empty((len(asked), 0), np.int64), np.empty((len(asked), 0))
+        for frame in frames:
+            if not len(frame):
+                continue
+            own = frame["node"].to_numpy()
+            new = queries @ _matrix(frame).T
+            new[asked[:, None] == own] = -np.inf
+            nodes, scores = np.hstack([nodes, np.broadcast_to(own, new.shape)]), np.hstack([scores, new])
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            nodes, scores = np.take_along_axis(nodes, best, 1), np.take_along_axis(scores, best, 1)
+        found = pd.DataFrame({"query": np.repeat(asked, nodes.shape[1]), "node": nodes.ravel(), "score": scores.ravel()})
+        yield found[found["score"] > -np.inf]
+
+    return run
+
+
+def visits_for_recall(
+    forest: Forest, longest: float, nodes: DataFrame, queries: DataFrame, k: int, recall: float, measured: int = 200
+) -> int:
+    """The least number of leaves to visit so that queries find a share ``recall`` of their ``k`` nearest nodes.
+
+    It is measured with up to ``measured`` of the queries, which are compared with all nodes.
+    """
+    asked, vectors = _collected(queries.orderBy(F.xxhash64("node"), "node").limit(measured))
+    if not len(asked):
+        return 1
+    best = nodes.mapInPandas(_task_best(asked, vectors, k), "query bigint, node bigint, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
+    best = best.withColumn("_place", place).where(F.col("_place") <= k).select("query", "node")
+    true = best.toPandas()  # k rows for each measured query
+    if not len(true):
+        return 1
+    found, near = _collected(nodes.join(F.broadcast(best.select("node").distinct()), "node"))
+    leaves = dict(zip(found.tolist(), forest.leaves_of(_lifted(near, longest, query=False))))
+    needed = []
+    for query, vector in zip(asked.tolist(), _lifted(vectors, longest, query=True)):
+        order = forest.nearest_leaves(vector)
+        visit = np.empty(len(order), np.int64)
+        visit[order] = np.arange(1, len(order) + 1)
+        needed += [int(visit[leaves[n]].min()) for n in true.loc[true["query"] == query, "node"]]
+    return sorted(needed)[math.ceil(recall * len(needed)) - 1]
+
+
 def nearest_by_inner_product(
     vectors: DataFrame,
     is_query: Column,
     k: int = 20,
     trees: int = 4,
-    visits: int = 110,
-    leaf_size: int = 256,
-    max_sample: int = 20_000,
+    recall: float = 0.95,
+    leaf_rows: int = 256,
+    max_sample: int = 50_000,
     block: int = 8192,
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row: query_id, rank, vec_id and score.
@@ -164,11 +223,15 @@ def nearest_by_inner_product(
     ``vectors`` has vec_id and embedding. Vectors that are NULL, empty, zero or
     hold NULL or non-finite components take no part, nor do those of another
     length than most. Ties go to the smaller vec_id; a row never finds itself.
-    Fewer than ``k`` candidates give fewer rows, and none an empty result.
-    ``max_sample`` bounds the vectors that the trees are grown on. The defaults
-    find over 90% of the true neighbours even among vectors without any clusters,
-    for which a query has to see about half of the rows; clustered ones need far
-    fewer ``visits``.
+    Fewer than ``k`` candidates give fewer rows, and none an empty result. Repeated
+    rows count once; of different vectors with one vec_id, the greatest counts.
+
+    ``recall`` is the share of true neighbours to find, from which the number of
+    leaves that a query visits is measured. Vectors without any clusters make it visit
+    about half of the rows, clustered ones far fewer. A leaf holds about
+    ``leaf_rows`` vectors, or the square root of their number if that is more, so
+    there are more leaves as the table grows. ``max_sample`` bounds the vectors that
+    the trees are grown on, and with them the leaves: one for every 8 in each tree.
     """
     shared_folder(vectors.sparkSession)
     v = F.col("vector")
@@ -178,7 +241,8 @@ def nearest_by_inner_product(
     common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    usable = usable.where(F.size("vector") == common["n"]).checkpoint()
+    usable = usable.where(F.size("vector") == common["n"])
+    usable = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"), F.max("_asks").alias("_asks")).checkpoint()
 
     # One node per distinct vector, named by its smallest id; k + 1 ids are enough for any result.
     same = Window.partitionBy("vector")
@@ -188,9 +252,12 @@ def nearest_by_inner_product(
     asking = usable.where("_asks").select("vec_id", "vector").join(nodes, "vector").select(F.col("vec_id").alias("query_id"), "node")
     queries = nodes.join(asking.select("node").distinct(), "node", "left_semi")
 
-    sample = np.stack([r["vector"] for r in nodes.orderBy(F.xxhash64("node"), "node").limit(max_sample).collect()]).astype(np.float64)
+    _, sample = _collected(nodes.orderBy(F.xxhash64("node"), "node").limit(max_sample))
     longest = float(usable.agg(F.max(F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x.cast("double") * x)))).first()[0])
-    forest = grow_forest(_lifted(sample, longest, query=False), trees, leaf_size)
+    count = nodes.count()
+    leaf_size = max(leaf_rows, math.isqrt(count)) * len(sample) / count
+    forest = grow_forest(_lifted(sample, longest, query=False), trees, max(8, math.ceil(leaf_size)))
+    visits = visits_for_recall(forest, longest, nodes, queries, k, recall)
 
     columns = f"leaf bigint, node bigint, vector {usable.schema['vector'].dataType.simpleString()}"
     placed = nodes.mapInPandas(_in_leaves(forest, longest, None), columns)

@@ -5,9 +5,13 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
+import json
 import os
 import random
+import zipfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -219,6 +223,57 @@ def test_archives_return_what_was_written(spark):
     assert archives.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archives_with_odd_pages_in_several_packages(spark, tmp_path):
+    r = random.Random(8)
+    long_page = "".join(r.choice("abcdefgh é") for _ in range(300_000))
+    rows = [(i, f"http://a/{i}", f"<p>{i} " + "".join(r.choice("xyz ") for _ in range(500)), 1) for i in range(200)]
+    rows += [(None, None, long_page, 2), (None, "b", "", 3), (500, "c", long_page, 4), (501, "d", long_page, 5), rows[3], rows[3]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, bytes long").repartition(2)
+    folder = tmp_path.as_uri()
+    packages = archives.write_packages(archives.with_first_copies(pages), folder, package_bytes=20_000)
+    assert packages.count() > 3
+    found = archives.read_packages(packages, folder, range_bytes=4_000).collect()
+    want = Counter()
+    for i, _, html, _ in rows:
+        revisit = html == long_page and i != 500
+        want[None if i is None else str(i), len(html.encode()), None if revisit else html, "500" if revisit else None] += 1
+    assert Counter((r.page_id, r.payload_bytes, r.html, r.refers_to) for r in found) == want
+
+
+def test_packages_of_other_tools_are_read(spark, tmp_path):
+    """Two archives, a gzipped and a plain index, SHA-1 digests, and records that no index lists; all made up here."""
+
+    def record(kind, name, payload, digest):
+        http = b"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n" + payload
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\n{digest}Content-Length: {len(http)}\r\n\r\n"
+        return gzip.compress(head.encode() + http + b"\r\n\r\n")
+
+    want, members, lines = {}, {}, {"a.warc.gz": [], "b.warc.gz": []}
+    for archive in lines:
+        data = record("warcinfo", "info", b"", "")
+        for i in range(40):
+            payload = f"{archive} {i} ".encode() * 20 + b"\xff"
+            sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            made = record("response", f"{archive}-{i}", payload, f"WARC-Payload-Digest: sha1:{sha1}\r\n")
+            if i % 7:
+                entry = {"url": "http://x/", "offset": str(len(data)), "length": str(len(made)), "filename": archive}
+                lines[archive].append(f"x)/ 20200101000000 {json.dumps(entry)}")
+            data += made
+            want[f"urn:uuid:{archive}-{i}"] = (hashlib.sha256(payload).hexdigest(), payload.decode(errors="replace"))
+        members[archive] = data
+    path = str(tmp_path / "other.wacz")
+    with zipfile.ZipFile(path, "w") as zipped:
+        zipped.writestr("datapackage.json", "{}")
+        zipped.writestr("archive/a.warc.gz", members["a.warc.gz"])
+        zipped.writestr("archive/b.warc.gz", members["b.warc.gz"])
+        zipped.writestr("indexes/a.cdx.gz", gzip.compress("\n".join(lines["a.warc.gz"]).encode()))
+        zipped.writestr("indexes/b.cdxj", "\n".join(lines["b.warc.gz"]), zipfile.ZIP_DEFLATED)
+    packages = spark.createDataFrame([(path, os.path.getsize(path))], "package string, bytes long")
+    found = archives.read_packages(packages, tmp_path.as_uri(), range_bytes=500).collect()
+    assert len(found) == len(want)
+    assert {r.page_id: (r.payload_digest, r.html) for r in found} == want
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)

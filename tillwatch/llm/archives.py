@@ -1,10 +1,12 @@
 """Web archives in ZIP packages: written by partition, read by byte ranges.
 
-A package is a ZIP file with stored (uncompressed) members: a WARC file whose
-records are gzip members of their own, and an index line per record. A reader
-parses the ZIP's central directory, with its ZIP64 fields, to find where both
-members lie, reads the index, and then fetches records by their byte ranges. No
-member is extracted, and one package can be read by many tasks.
+A package is a ZIP file with stored (uncompressed) members: WARC files whose records
+are gzip members of their own, and indexes with a line per record. A reader parses the
+ZIP's central directory, with its ZIP64 fields, to find where the archives lie, learns
+from the indexes where records begin, and fetches byte ranges of whole records. No
+member is extracted, and one package can be read by many tasks. Packages by other tools
+are read alike: any names of archives, several of them, and plain or gzipped indexes
+whose lines end in a JSON object with the record's filename and offset.
 
 Pages with equal content are stored once. The others are revisit records, which
 name the first one.
@@ -12,12 +14,15 @@ name the first one.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import itertools
 import json
-import tempfile
+import os
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +33,10 @@ from pyspark.sql import functions as F
 from tillwatch.sources.sinks import work_folder
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
+_ARCHIVE_ENDING, _INDEX_FOLDER = ".warc.gz", "indexes/"
+_PIECE = 1 << 16  # bytes read at a time
+_ROWS_BYTES = 1 << 23  # bytes of pages handed to Spark at a time
+_PAGE_COLUMNS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"]
 _RECORD = "urn:page:"
 _WHEN = "1970-01-01T00:00:00Z"
 
@@ -56,14 +65,15 @@ def _record(page_id, url: str | None, payload: bytes, refers_to) -> bytes:
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC headers, HTTP headers and payload of one record."""
+    """WARC headers, HTTP headers (both with names in lower case) and payload of one record."""
 
     def headers(block: bytes) -> dict[str, str]:
-        return dict(line.split(": ", 1) for line in block.decode().split("\r\n")[1:])
+        pairs = (line.partition(":") for line in block.decode(errors="replace").split("\r\n")[1:])
+        return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
-    head, rest = data.split(b"\r\n\r\n", 1)
+    head, _, rest = data.partition(b"\r\n\r\n")
     warc = headers(head)
-    http, payload = rest[: int(warc["Content-Length"])].split(b"\r\n\r\n", 1)
+    http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
     return warc, headers(http), payload
 
 
@@ -74,30 +84,27 @@ def _written(folder: str, package_bytes: int):
     leaves at most an unlisted file.
     """
 
-    def package(store: fs.FileSystem, path: str, warc, index: list[str]) -> pd.DataFrame:
-        name = f"{path}/{uuid.uuid4().hex}.zip"
-        with store.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as zipped:
-            warc.seek(0)
-            with zipped.open(_ARCHIVE, "w", force_zip64=True) as member:
-                while part := warc.read(1 << 20):
-                    member.write(part)
-            zipped.writestr(_INDEX, "\n".join(index))
-        return pd.DataFrame({"package": [name], "bytes": [warc.tell()]})
+    def records(frames: Iterator[pd.DataFrame]) -> Iterator[bytes]:
+        for frame in frames:
+            for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
+                yield gzip.compress(_record(row.page_id, row.url, (row.html or "").encode(), row.refers_to), 1, mtime=0)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
-        warc, index = tempfile.TemporaryFile(), []
-        for frame in frames:
-            for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False):
-                data = gzip.compress(_record(row.page_id, row.url, (row.html or "").encode(), row.refers_to), 1, mtime=0)
-                index.append(json.dumps({"offset": warc.tell(), "length": len(data)}))
-                warc.write(data)
-                if warc.tell() >= package_bytes:
-                    yield package(store, path, warc, index)
-                    warc, index = tempfile.TemporaryFile(), []
-        if index:
-            yield package(store, path, warc, index)
+        waiting = records(frames)
+        for first in waiting:
+            name, index, size = f"{path}/{uuid.uuid4().hex}.zip", [], 0
+            with store.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as zipped:
+                with zipped.open(_ARCHIVE, "w", force_zip64=True) as member:
+                    for data in itertools.chain([first], waiting):
+                        index.append(json.dumps({"filename": os.path.basename(_ARCHIVE), "offset": size, "length": len(data)}))
+                        member.write(data)
+                        size += len(data)
+                        if size >= package_bytes:
+                            break
+                zipped.writestr(_INDEX, "\n".join(index))
+            yield pd.DataFrame({"package": [name], "bytes": [size]})
 
     return run
 
@@ -109,58 +116,105 @@ def _member_start(source, info: zipfile.ZipInfo) -> int:
     return info.header_offset + 30 + int.from_bytes(header[26:28], "little") + int.from_bytes(header[28:30], "little")
 
 
+def _range_starts(zipped: zipfile.ZipFile, archives: dict[str, zipfile.ZipInfo], range_bytes: int) -> dict[str, list[int]]:
+    """Beginnings of records in each archive, about ``range_bytes`` apart, from all indexes of a package."""
+    starts = {name: {0: 0} for name in archives}
+    for info in zipped.infolist():
+        if not info.filename.startswith(_INDEX_FOLDER) or info.is_dir():
+            continue
+        with zipped.open(info) as member, gzip.open(member) if info.filename.endswith(".gz") else member as lines:
+            for line in lines:
+                entry = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+                found = starts.get(os.path.basename(entry.get("filename", "")))
+                if found is not None:
+                    offset = int(entry["offset"])
+                    slot = offset // range_bytes
+                    found[slot] = min(found.get(slot, offset), offset)
+    return {name: sorted(found.values()) for name, found in starts.items()}
+
+
 def _ranges(folder: str, range_bytes: int):
-    """Packages to byte ranges of whole records, from their directories and indexes."""
+    """Packages to byte ranges of whole records, which together cover every archive."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
         for frame in frames:
             for name in frame["package"]:
+                rows: list[tuple] = []
                 with store.open_input_file(name) as source, zipfile.ZipFile(source) as zipped:
-                    members = {info.filename: info for info in zipped.infolist()}
-                    lines = zipped.read(_INDEX).splitlines()
-                    start = _member_start(source, members[_ARCHIVE])
-                rows: list[list] = []
-                for entry in map(json.loads, lines):
-                    if not rows or rows[-1][2] >= range_bytes:
-                        rows.append([name, start + entry["offset"], 0])
-                    rows[-1][2] += entry["length"]
+                    archives = {os.path.basename(i.filename): i for i in zipped.infolist() if i.filename.endswith(_ARCHIVE_ENDING)}
+                    for archive, starts in _range_starts(zipped, archives, range_bytes).items():
+                        info = archives[archive]
+                        if info.compress_type != zipfile.ZIP_STORED:
+                            raise ValueError(f"{info.filename} in {name} is compressed again, so it has no byte ranges")
+                        begin = _member_start(source, info)
+                        ends = [*starts[1:], info.file_size]
+                        rows += [(name, begin + start, end - start) for start, end in zip(starts, ends) if end > start]
                 yield pd.DataFrame(rows, columns=["package", "start", "bytes"])
 
     return run
 
 
+def _digest_matches(payload: bytes, digest: str) -> bool:
+    """Whether ``digest``, an algorithm and a value in hexadecimal or base 32, is that of ``payload``."""
+    algorithm, _, value = digest.partition(":")
+    if algorithm.lower() not in hashlib.algorithms_guaranteed:
+        return True
+    found = hashlib.new(algorithm.lower(), payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def _read(folder: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
         for frame in frames:
             for part in frame.itertuples(index=False):
+                rows, size = [], 0
                 with store.open_input_file(part.package) as source:
-                    data = source.read_at(part.bytes, part.start)
-                rows = []
-                for record in _gzip_members(data):
-                    warc, http, payload = parse_record(record)
-                    revisit = warc["WARC-Type"] == "revisit"
-                    digest = warc["WARC-Payload-Digest"].removeprefix("sha256:")
-                    if not revisit and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged record {warc['WARC-Record-ID']} in {part.package}")
-                    ids = [warc.get(k, "").strip("<>").removeprefix(_RECORD) or None for k in ("WARC-Record-ID", "WARC-Refers-To")]
-                    html = None if revisit else payload.decode()
-                    rows.append((ids[0], int(http["Content-Length"]), digest, warc["WARC-Type"], ids[1], warc["WARC-Target-URI"], html))
-                yield pd.DataFrame(
-                    rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"]
-                )
+                    for record in _gzip_members(source, part.start, part.bytes):
+                        warc, http, payload = parse_record(record)
+                        if warc["warc-type"] not in ("response", "revisit"):
+                            continue
+                        rows.append(_page(warc, http, payload, part.package))
+                        size += len(payload)
+                        if size >= _ROWS_BYTES:
+                            yield pd.DataFrame(rows, columns=_PAGE_COLUMNS)
+                            rows, size = [], 0
+                yield pd.DataFrame(rows, columns=_PAGE_COLUMNS)
 
     return run
 
 
-def _gzip_members(data: bytes) -> Iterator[bytes]:
-    import zlib
-
-    while data:
-        member = zlib.decompressobj(31)
-        yield member.decompress(data) + member.flush()
-        data = member.unused_data
+def _page(warc: dict[str, str], http: dict[str, str], payload: bytes, package: str) -> tuple:
+    """A response or revisit record as a row with ``_PAGE_COLUMNS``."""
+    revisit = warc["warc-type"] == "revisit"
+    digest = warc.get("warc-payload-digest", "")
+    if not revisit and not _digest_matches(payload, digest):
+        raise ValueError(f"damaged record {warc['warc-record-id']} in {package}")
+    size = http.get("content-length") if revisit else len(payload)
+    digest = digest.removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
+    ids = [warc.get(k, "").strip("<>").removeprefix(_RECORD) or None for k in ("warc-record-id", "warc-refers-to")]
+    html = None if revisit else payload.decode(errors="replace")
+    return ids[0], None if size is None else int(size), digest or None, warc["warc-type"], ids[1], warc.get("warc-target-uri"), html
+
+
+def _gzip_members(source, start: int, length: int) -> Iterator[bytes]:
+    """Unpack the gzip members of a byte range one after the other, reading a piece at a time."""
+    end, rest = start + length, b""
+    member, parts = zlib.decompressobj(31), []
+    while start < end or rest:
+        if not rest:
+            rest = source.read_at(min(_PIECE, end - start), start)
+            start += len(rest)
+            if not rest:
+                break
+        parts.append(member.decompress(rest))
+        rest = member.unused_data
+        if member.eof:
+            yield b"".join(parts)
+            member, parts = zlib.decompressobj(31), []
+    if parts:
+        raise ValueError("an archive ends inside a record")
 
 
 def with_first_copies(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -188,9 +242,14 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = 1 << 30)
 
 
 def read_packages(packages: DataFrame, folder: str, range_bytes: int = 1 << 20) -> DataFrame:
-    """Every record of ``packages``: page_id and refers_to (text), payload_bytes, payload_digest, record_type, url, html.
-
-    Payloads are checked against their digest. A revisit has no html of its own.
+    """Every response and revisit of ``packages``: page_id, payload_bytes, payload_digest, record_type, refers_to, url, html.
+
+    ``packages`` holds each package's path in the file system of ``folder`` (package) and
+    its size (bytes). page_id and refers_to are the text of record ids. Payloads are
+    checked against their digests, in whichever algorithm, and payload_digest is their
+    SHA-256; for a revisit, which has no html of its own, it is what the record says.
+    Bytes that aren't UTF-8 are replaced in html. Records of other types are left out.
+    An archive without an index is read by one task, a piece at a time.
     """
     ranges = packages.mapInPandas(_ranges(folder, range_bytes), "package string, start bigint, bytes bigint")
     # The rows are small and what they stand for is not: the number of tasks follows the archives' size.

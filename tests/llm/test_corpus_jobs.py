@@ -311,10 +311,15 @@ def test_clustered_neighbours_are_found_in_few_leaves(spark):
         hits += len(set(found[query]) & set(np.argsort(-scores)[:10].tolist()))
     assert hits >= 0.9 * 3000
 
-    forest = neighbours.grow_forest(np.column_stack([vectors, np.zeros(6000)]), 4, 50)
     nodes = table.limit(6000).select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
-    visits = neighbours.visits_for_recall(forest, 1.0, nodes, nodes.where("node % 20 = 0"), 10, 0.95)
-    assert visits < (forest.leaf >= 0).sum() / 5
+    truth = neighbours.true_neighbours(nodes, nodes.where("node % 20 = 0"), 10)
+    assert len(truth) == 200 and all(len(near) == 10 for _, near in truth)
+    leaves = []
+    for count in (6000, 6_000_000):  # the same vectors as a sample of more
+        forest, visits = neighbours.cheapest_forest(vectors, count, 1.0, truth, 10, 0.95, 4, 50)
+        leaves.append((forest.leaf >= 0).sum())
+        assert visits < leaves[-1] / 5
+    assert leaves[1] >= 4 * leaves[0]
 
 
 def test_section_tokens_add_up(spark, odd_rows):

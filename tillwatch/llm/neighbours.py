@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.sinks import shared_folder
 
+_FEWEST_LEAVES = 64  # in a tree, if there are enough vectors
+_ROWS_PER_RESULT = 64  # passing on one result of a leaf takes about as long as comparing this many vectors
+
 
 @dataclass
 class Forest:
@@ -181,31 +184,50 @@ def _task_best(asked: np.ndarray, queries: np.ndarray, k: int):
     return run
 
 
-def visits_for_recall(
-    forest: Forest, longest: float, nodes: DataFrame, queries: DataFrame, k: int, recall: float, measured: int = 200
-) -> int:
-    """The least number of leaves to visit so that queries find a share ``recall`` of their ``k`` nearest nodes.
-
-    It is measured with up to ``measured`` of the queries, which are compared with all nodes.
-    """
+def true_neighbours(nodes: DataFrame, queries: DataFrame, k: int, measured: int = 200) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of up to ``measured`` queries, each with those of its ``k`` nearest among all nodes."""
     asked, vectors = _collected(queries.orderBy(F.xxhash64("node"), "node").limit(measured))
     if not len(asked):
-        return 1
+        return []
     best = nodes.mapInPandas(_task_best(asked, vectors, k), "query bigint, node bigint, score double")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
     best = best.withColumn("_place", place).where(F.col("_place") <= k).select("query", "node")
-    true = best.toPandas()  # k rows for each measured query
-    if not len(true):
-        return 1
-    found, near = _collected(nodes.join(F.broadcast(best.select("node").distinct()), "node"))
-    leaves = dict(zip(found.tolist(), forest.leaves_of(_lifted(near, longest, query=False))))
+    near = best.groupBy("query").agg(F.collect_list("node").alias("nodes")).toPandas()  # k for each measured query
+    found, near_vectors = _collected(nodes.join(F.broadcast(best.select("node").distinct()), "node"))
+    row = {node: i for i, node in enumerate(found.tolist())}
+    query = {node: i for i, node in enumerate(asked.tolist())}
+    return [(vectors[query[q]], near_vectors[[row[n] for n in own]]) for q, own in zip(near["query"], near["nodes"])]
+
+
+def visits_for_recall(forest: Forest, longest: float, truth: list[tuple[np.ndarray, np.ndarray]], recall: float) -> int:
+    """The least number of leaves that queries must visit to find a share ``recall`` of their true neighbours."""
     needed = []
-    for query, vector in zip(asked.tolist(), _lifted(vectors, longest, query=True)):
-        order = forest.nearest_leaves(vector)
+    for query, near in truth:
+        order = forest.nearest_leaves(_lifted(query[None], longest, query=True)[0])
         visit = np.empty(len(order), np.int64)
         visit[order] = np.arange(1, len(order) + 1)
-        needed += [int(visit[leaves[n]].min()) for n in true.loc[true["query"] == query, "node"]]
-    return sorted(needed)[math.ceil(recall * len(needed)) - 1]
+        needed += visit[forest.leaves_of(_lifted(near, longest, query=False))].min(1).tolist()
+    return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
+
+
+def cheapest_forest(
+    sample: np.ndarray, count: int, longest: float, truth: list[tuple[np.ndarray, np.ndarray]], k: int, recall: float, trees: int, leaf_rows: int
+) -> tuple[Forest, int]:
+    """A forest for ``count`` vectors and its leaves to visit, with as many leaves as make a query cheapest.
+
+    Smaller leaves spare clustered vectors most comparisons. Without clusters a query
+    sees the same share of all vectors either way, and only pays for more visits.
+    """
+    lifted, best, leaves = _lifted(sample, longest, query=False), None, _FEWEST_LEAVES
+    while best is None or min(count / leaves / leaf_rows, len(sample) / leaves / 8) >= 1:
+        size = max(8, math.ceil(len(sample) / leaves), math.ceil(leaf_rows * len(sample) / count))
+        forest = grow_forest(lifted, trees, size)
+        visits = visits_for_recall(forest, longest, truth, recall)
+        cost = visits * (count / leaves + _ROWS_PER_RESULT * k)
+        if best is not None and cost >= best[0]:
+            break
+        best, leaves = (cost, forest, visits), 4 * leaves
+    return best[1:]
 
 
 def nearest_by_inner_product(
@@ -227,11 +249,11 @@ def nearest_by_inner_product(
     rows count once; of different vectors with one vec_id, the greatest counts.
 
     ``recall`` is the share of true neighbours to find, from which the number of
-    leaves that a query visits is measured. Vectors without any clusters make it visit
-    about half of the rows, clustered ones far fewer. A leaf holds about
-    ``leaf_rows`` vectors, or the square root of their number if that is more, so
-    there are more leaves as the table grows. ``max_sample`` bounds the vectors that
-    the trees are grown on, and with them the leaves: one for every 8 in each tree.
+    leaves that a query visits is measured. Vectors without any clusters make it see
+    about half of the rows, clustered ones far fewer. Trees have as many leaves as
+    make queries cheapest, each for at least ``leaf_rows`` vectors. ``max_sample``
+    bounds the vectors that the trees are grown on, and with them the leaves: one for
+    every 8 in each tree.
     """
     shared_folder(vectors.sparkSession)
     v = F.col("vector")
@@ -255,9 +277,8 @@ def nearest_by_inner_product(
     _, sample = _collected(nodes.orderBy(F.xxhash64("node"), "node").limit(max_sample))
     longest = float(usable.agg(F.max(F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x.cast("double") * x)))).first()[0])
     count = nodes.count()
-    leaf_size = max(leaf_rows, math.isqrt(count)) * len(sample) / count
-    forest = grow_forest(_lifted(sample, longest, query=False), trees, max(8, math.ceil(leaf_size)))
-    visits = visits_for_recall(forest, longest, nodes, queries, k, recall)
+    truth = true_neighbours(nodes, queries, k)
+    forest, visits = cheapest_forest(sample, count, longest, truth, k, recall, trees, leaf_rows)
 
     columns = f"leaf bigint, node bigint, vector {usable.schema['vector'].dataType.simpleString()}"
     placed = nodes.mapInPandas(_in_leaves(forest, longest, None), columns)

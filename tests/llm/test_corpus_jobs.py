@@ -379,11 +379,15 @@ def test_languages_are_told_apart(spark):
         rows.append((i, " ".join("".join(r.choices(parts[lang], k=3)) for _ in range(30)), lang))
     rows += [(300, None, "aa"), (301, "12 -- ?", "aa"), (302, "世界", None), (303, "", None), (304, "½ ² Ⅷ ①", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = {x.doc_id: x for x in language.identify_languages(docs, F.col("doc_id") % 2 == 0).collect()}
+    found = {x.doc_id: x for x in language.identify_languages(docs, F.col("doc_id") % 2 == 0, max_distance=1.0).collect()}
     assert sum(found[i].lang_pred != lang for i, _, lang in rows[1:240:2]) <= 2
     assert {found[i].lang_pred for i in (300, 301, 303, 304)} == {"und"} and found[302].lang_pred in parts
     assert all(0 <= x.score <= 1 for x in found.values())
     assert language.identify_languages(docs.limit(0), F.lit(True)).count() == 0
+    # By default, texts unlike all that was learned have no language.
+    found = {x.doc_id: x.lang_pred for x in language.identify_languages(docs, F.col("doc_id") % 2 == 0).collect()}
+    assert found[302] == "und"
+    assert sum(found[i] != lang for i, _, lang in rows[1:240:2]) <= 2
 
 
 def test_every_labelled_language_is_learned(spark):

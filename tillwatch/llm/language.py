@@ -24,6 +24,8 @@ REJECTED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _SIZES = (1, 2, 3)
 _BUCKETS = 1 << 13
+_INSIDE = 0.99  # share of a language's held-back texts that measure how far its texts may lie
+_SLICES = 64
 _KEEP = np.array([c if chr(c).isalpha() or c >= 128 else 32 for c in range(256)], np.uint8)
 
 
@@ -48,6 +50,7 @@ class Centroids:
     languages: list[str]
     idf: np.ndarray
     vectors: np.ndarray  # one column per centroid
+    max_distance: float  # beyond which a text is in none of the languages
 
     def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the nearest centroid of each text, and the cosine with it."""
@@ -86,9 +89,12 @@ def _texts_with(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fitted(idf: np.ndarray):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        texts = list(frame.sort_values(["doc_id", "text"])["text"])
-        centres = fit_centroids(_normalised(ngram_counts(texts), idf))
-        return pd.DataFrame({"lang": frame["_lang"].iat[0], "centre": [c.astype("<f4").tobytes() for c in centres]})
+        vectors = _normalised(ngram_counts(list(frame.sort_values(["doc_id", "text"])["text"])), idf)
+        # How far texts of this language may lie: every second one, from centroids of the others.
+        held_back, others = vectors[1::2], vectors[::2]
+        away = 1 - (held_back @ fit_centroids(others).T).max(1) if len(held_back) else np.ones(1)
+        centres = [c.astype("<f4").tobytes() for c in fit_centroids(vectors)]
+        return pd.DataFrame({"lang": frame["_lang"].iat[0], "centre": centres, "away": float(np.quantile(away, _INSIDE))})
 
     return run
 
@@ -102,8 +108,10 @@ def learn_languages(docs: DataFrame, may_learn: Column, texts_per_language: int
     """
     has_letters = F.col("text").rlike(r"\p{L}")
     usable = docs.where(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & has_letters)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("_place", place).where(F.col("_place") <= texts_per_language)
+    chosen = usable.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(_SLICES)).alias("_slice"))
+    for group in (["lang", "_slice"], ["lang"]):  # slices first, so that no task ranks a whole language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("_place", place).where(F.col("_place") <= texts_per_language)
     chosen = chosen.select("doc_id", F.col("lang").alias("_lang")).distinct()
     sample, folder = temporary_table(
         usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").where("lang = _lang").select("doc_id", "_lang", "text"),
@@ -114,15 +122,20 @@ def learn_languages(docs: DataFrame, may_learn: Column, texts_per_language: int
     for row in counts.collect():
         texts_with[row["bucket"]] = row["texts"]
     idf = (np.log((1 + texts_with[-1]) / (1 + texts_with[:-1])) + 0.1).astype(np.float32)
-    found = sample.groupBy("_lang").applyInPandas(_fitted(idf), "lang string, centre binary").toArrow().to_pylist()
+    found = sample.groupBy("_lang").applyInPandas(_fitted(idf), "lang string, centre binary, away double").toArrow().to_pylist()
     remove_folders(docs.sparkSession, [folder])
     if not found:
         return None
     found.sort(key=lambda x: (x["lang"], x["centre"]))
-    return Centroids([x["lang"] for x in found], idf, np.array([np.frombuffer(x["centre"], "<f4") for x in found]).T)
+    centres = np.array([np.frombuffer(x["centre"], "<f4") for x in found]).T
+    # Midway between the languages' own texts and texts that share nothing with any of them.
+    max_distance = (1 + max(x["away"] for x in found)) / 2
+    return Centroids([x["lang"] for x in found], idf, centres, max_distance)
 
 
-def _identified(model: Centroids | None, max_distance: float):
+def _identified(model: Centroids | None, max_distance: float | None):
+    limit = model.max_distance if model and max_distance is None else max_distance
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found, scores = [REJECTED] * len(frame), np.zeros(len(frame))
@@ -131,7 +144,7 @@ def _identified(model: Centroids | None, max_distance: float):
                 rows = written[at : at + 256]
                 best, cosine = model.nearest([frame["text"].iat[i] for i in rows])
                 for i, centre, score in zip(rows, best, cosine):
-                    if 1 - score <= max_distance:
+                    if 1 - score <= limit:
                         found[i], scores[i] = model.languages[centre], min(1.0, max(0.0, float(score)))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": found, "score": scores})
 
@@ -139,14 +152,18 @@ def _identified(model: Centroids | None, max_distance: float):
 
 
 def identify_languages(
-    docs: DataFrame, may_learn: Column, texts_per_language: int = 400, max_distance: float = 1.0
+    docs: DataFrame, may_learn: Column, texts_per_language: int = 400, max_distance: float | None = None
 ) -> DataFrame:
     """Per document: doc_id, lang_pred and score (cosine with the nearest centroid, 0 to 1).
 
     Every value of ``lang`` is learned, from at most ``texts_per_language`` texts
     among rows that meet ``may_learn``. Texts that are NULL or hold no letters are
     'und' with score 0, as are texts further than ``max_distance`` from every
-    centroid (1.0: none). Without any labelled text all are 'und'.
+    centroid (1.0: none). By default that distance is learned: it lies midway between
+    that of 99 in 100 texts held back while fitting and that of texts with no n-gram
+    in common. Of equally near centroids, that of
+    the language first in the alphabet counts; repeated rows get equal results. Without
+    any labelled text all are 'und'.
     """
     model = learn_languages(docs, may_learn, texts_per_language)
     id_type = docs.schema["doc_id"].dataType.simpleString()

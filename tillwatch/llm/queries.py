@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learned from the labelled documents outside a held-out quarter."""
-    found = language.identify_languages(_table(spark, data_dir, "documents"), _remainder(4) != 2)
+    found = language.identify_languages(_table(spark, data_dir, "documents"), _remainder(4) != 2, max_distance=1.0)
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

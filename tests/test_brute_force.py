@@ -373,6 +373,19 @@ def test_late_files_are_stored_once(spark):
     assert sorted(r.transaction_id for r in spark.read.parquet(path).collect()) == ["T5", "T9"]
 
 
+def _part_files(path: str) -> int:
+    return sum(name.startswith("part-") for _, _, names in os.walk(path) for name in names)
+
+
+def test_a_delivery_is_stored_in_few_files(spark):
+    path = tempfile.mkdtemp(prefix="append-") + "/table"
+    rows = [{"transaction_id": f"T{i}", "loaded_at": dt.datetime(2024, 6, 1 + i % 28)} for i in range(280)]
+    for batch in range(2):
+        tables.append_new_rows(tx(spark, rows[batch * 100 :]).repartition(8), batch, path)
+    assert spark.read.parquet(path).count() == 280
+    assert _part_files(path) <= 2
+
+
 def test_profile_of_empty_tables_names_every_column(spark):
     profile = quality.column_null_profile({"transactions": raw_tx(spark, [])}).collect()
     assert len(profile) == 9 and {(r.rows, r.null_rows, r.distinct_values) for r in profile} == {(0, 0, 0)}

@@ -386,6 +386,22 @@ def test_a_delivery_is_stored_in_few_files(spark):
     assert _part_files(path) <= 2
 
 
+def test_replayed_counts_are_added_once(spark):
+    path = tempfile.mkdtemp(prefix="sums-") + "/table"
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+
+    def add(batch, *rows):
+        counts = spark.createDataFrame(rows, "shop string, month date, n bigint")
+        tables.add_counts(counts, batch, path, ["shop"], "month", [F.col("n").alias("sales")])
+
+    add(0, ("1", may, 2), (None, may, 1))
+    add(1, ("1", may, 3), ("2", june, 4))
+    add(1, ("1", may, 3), ("2", june, 4))
+    add(2, (None, may, 5))
+    stored = spark.read.parquet(path).select("shop", "month", "sales").collect()
+    assert {tuple(r) for r in stored} == {("1", may, 5), (None, may, 6), ("2", june, 4)} and len(stored) == 3
+
+
 def test_profile_of_empty_tables_names_every_column(spark):
     profile = quality.column_null_profile({"transactions": raw_tx(spark, [])}).collect()
     assert len(profile) == 9 and {(r.rows, r.null_rows, r.distinct_values) for r in profile} == {(0, 0, 0)}

@@ -386,6 +386,14 @@ def test_a_delivery_is_stored_in_few_files(spark):
     assert _part_files(path) <= 2
 
 
+def test_merged_months_are_stored_in_few_files(spark):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/table"
+    rows = [{"transaction_id": f"T{i}", "transaction_date": f"2024-0{1 + i % 4}-01"} for i in range(400)]
+    assert tables.upsert_latest(tx(spark, rows[:300]), path).count() == 300
+    assert tables.upsert_latest(tx(spark, rows[200:]), path).count() == 400
+    assert _part_files(path) == 4
+
+
 def test_replayed_counts_are_added_once(spark):
     path = tempfile.mkdtemp(prefix="sums-") + "/table"
     may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
